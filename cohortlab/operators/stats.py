@@ -28,8 +28,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     be NULL); the right copies of the key columns are dropped."""
     on = list(on)
     if not on:
-        # Both sides are single aggregated rows here: join them on a constant.
-        return left.withColumn("__one", F.lit(1)).join(right.withColumn("__one", F.lit(1)), "__one", how).drop("__one")
+        # Without keys the right side is one aggregated row (a global
+        # statistic): broadcast it, so the left side never moves.
+        one = F.broadcast(right.withColumn("__one", F.lit(1)))
+        return left.withColumn("__one", F.lit(1)).join(one, "__one", how).drop("__one")
     r = right.select(*[F.col(f"`{c}`").alias(f"__r_{c}") if c in on else F.col(f"`{c}`") for c in right.columns])
     cond = None
     for c in on:
