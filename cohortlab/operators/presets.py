@@ -161,3 +161,82 @@ IMPUTATION_CATEGORICAL_PREDICTORS = [
     "Insee_code",
 ]
 MIN_DONORS = 100
+
+
+def _model_imputer(targets, donors: str, recipients: str, **params):
+    from cohortlab.operators.model_impute import cohort_model_imputer
+
+    return cohort_model_imputer(
+        targets,
+        donors,
+        recipients,
+        IMPUTATION_NUMERIC_PREDICTORS,
+        IMPUTATION_CATEGORICAL_PREDICTORS,
+        minDonors=MIN_DONORS,
+        **params,
+    )
+
+
+def self_employed_models(**params):
+    """Hours, earnings and sector of the self-employed, learned from employees."""
+    return _model_imputer(
+        [(f"WORKING_HOURS{CURRENT}", "regression"), (f"Earnings{CURRENT}", "regression"),
+         (f"ECONOMIC_SECTOR{CURRENT}", "classification")],
+        COHORT_EMPLOYED, COHORT_SELF_EMPLOYED, **params,
+    )
+
+
+def employee_models(**params):
+    """Hours, earnings, sector, terms and employer type of employees."""
+    return _model_imputer(
+        [(f"WORKING_HOURS{CURRENT}", "regression"), (f"Earnings{CURRENT}", "regression"),
+         (f"ECONOMIC_SECTOR{CURRENT}", "classification"), (f"terms_of_emp{CURRENT}", "classification"),
+         (f"EMPLOYER_TYPE{CURRENT}", "classification")],
+        COHORT_EMPLOYED, COHORT_EMPLOYED, **params,
+    )
+
+
+def retired_self_employed_models(**params):
+    """Former hours and sector of retired self-employed people, learned from retirees."""
+    return _model_imputer(
+        [(f"WORKING_HOURS{RETIRED}", "regression"), (f"ECONOMIC_SECTOR{RETIRED}", "classification")],
+        COHORT_RETIREE_DONORS, COHORT_RETIRED_SELF_EMPLOYED, **params,
+    )
+
+
+def retired_employee_models(**params):
+    """Former hours, pension, sector, terms and employer type of retirees."""
+    return _model_imputer(
+        [(f"WORKING_HOURS{RETIRED}", "regression"), ("RETIREMENT_INCOME", "regression"),
+         (f"ECONOMIC_SECTOR{RETIRED}", "classification"), (f"terms_of_emp{RETIRED}", "classification"),
+         (f"EMPLOYER_TYPE{RETIRED}", "classification")],
+        COHORT_RETIREE_DONORS, COHORT_RETIRED, **params,
+    )
+
+
+def cohort_stages(**model_params) -> list:
+    """The nine cohort imputers in their fixed order (first fill wins): not
+    applicable, sport membership, rare urban areas, self-employed, farmer,
+    employee, retired farmer, retired self-employed, retired employee. Model
+    imputers precede the rules of their cohort, whose full-time flag reads
+    the filled hours."""
+    from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImputer, RareCategoryBucketer
+
+    return [
+        NotApplicableImputer(),
+        AbsentMembershipImputer(),
+        RareCategoryBucketer(
+            inputCol="AAV2020", topK=TOP_AREAS, protected=PROTECTED_AREA_CODES,
+            otherLabel=RARE_AREA_LABEL, textCols=["CATEAAV2020"],
+        ),
+        self_employed_models(**model_params),
+        self_employed_rules(),
+        farmer_rules(),
+        employee_models(**model_params),
+        employee_rules(),
+        retired_farmer_rules(),
+        retired_self_employed_models(**model_params),
+        retired_self_employed_rules(),
+        retired_employee_models(**model_params),
+        retired_employee_rules(),
+    ]

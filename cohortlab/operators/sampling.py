@@ -59,6 +59,33 @@ def hash_rank(
     return ranked.select(*cols)
 
 
+def row_positions(
+    df: DataFrame,
+    key: str = "primary_key",
+    seed: int = 0,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    pos_col: str = "pos",
+) -> DataFrame:
+    """Every row of ``df`` with its 0-based position in (h(seed, key), key,
+    row hash) order: a seeded permutation of the rows, repeated keys
+    included. Identical rows are interchangeable, so ties among them do not
+    change any result."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    rows = (
+        df.withColumn("__h", seeded_hash(seed, key))
+        .withColumn("__t", F.xxhash64(*cols))
+        .withColumn("__b", F.shiftright(F.col("__h"), 32 - bucket_bits))
+    )
+    sizes = rows.groupBy("__b").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__b", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy("__b").orderBy("__h", key, "__t")
+    ranked = rows.withColumn("__r", F.row_number().over(within) - 1).join(F.broadcast(offsets), on="__b")
+    return ranked.withColumn(pos_col, (F.col("__r") + F.col("__offset")).cast("bigint")).drop(
+        "__h", "__t", "__b", "__r", "__offset"
+    )
+
+
 def split_roles(
     df: DataFrame,
     key: str = "primary_key",

@@ -105,3 +105,153 @@ def work_condition_from_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees' missing full-time/part-time flag from yearly hours."""
     out = presets.work_condition_rule().transform(wide_table(spark, base_dir))
     return out.select("split", "primary_key", "WORKING_HOURS_current", "Work_condition_current")
+
+
+def _learn(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("split") == "learn")
+
+
+def _fit_apply(stages, wide: DataFrame):
+    """Fit a chain of stages on learn rows (each on the previous stage's
+    output) and apply the fitted chain to both splits."""
+    from pyspark.ml import Pipeline
+
+    model = Pipeline(stages=list(stages)).fit(_learn(wide))
+    return model, model.transform(wide)
+
+
+def _log_model_report(model) -> None:
+    import logging
+
+    from cohortlab.operators.model_impute import ModelImputerModel
+
+    log = logging.getLogger("cohortlab.imputation")
+    for stage in getattr(model, "stages", [model]):
+        if isinstance(stage, ModelImputerModel):
+            for target, donors, ran in stage.report():
+                log.info("model fill of %s: %d donors, model %s", target, donors, "ran" if ran else "skipped")
+
+
+def impute_by_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees' missing yearly hours predicted by a forest trained on
+    employees with observed hours (more than 100 donors needed)."""
+    from cohortlab.operators.model_impute import cohort_model_imputer
+
+    stage = cohort_model_imputer(
+        [("WORKING_HOURS_current", "regression")], presets.COHORT_EMPLOYED, presets.COHORT_EMPLOYED,
+        presets.IMPUTATION_NUMERIC_PREDICTORS, presets.IMPUTATION_CATEGORICAL_PREDICTORS, minDonors=presets.MIN_DONORS,
+    )
+    model, out = _fit_apply([stage], wide_table(spark, base_dir))
+    _log_model_report(model)
+    return out.select("split", "primary_key", "WORKING_HOURS_current")
+
+
+def impute_by_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees' missing economic sector predicted by a forest classifier
+    trained on employees with an observed sector."""
+    from cohortlab.operators.model_impute import cohort_model_imputer
+
+    stage = cohort_model_imputer(
+        [("ECONOMIC_SECTOR_current", "classification")], presets.COHORT_EMPLOYED, presets.COHORT_EMPLOYED,
+        presets.IMPUTATION_NUMERIC_PREDICTORS, presets.IMPUTATION_CATEGORICAL_PREDICTORS, minDonors=presets.MIN_DONORS,
+    )
+    model, out = _fit_apply([stage], wide_table(spark, base_dir))
+    _log_model_report(model)
+    return out.select("split", "primary_key", "ECONOMIC_SECTOR_current")
+
+
+def impute_self_employed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Self-employed people's current-job gaps: models trained on employees,
+    then rules."""
+    model, out = _fit_apply([presets.self_employed_models(), presets.self_employed_rules()], wide_table(spark, base_dir))
+    _log_model_report(model)
+    return out.select("split", "primary_key", *[c for c in JOB_COLUMNS_CURRENT])
+
+
+def impute_employee(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees' current-job gaps: models, then codes derived from occupation."""
+    model, out = _fit_apply([presets.employee_models(), presets.employee_rules()], wide_table(spark, base_dir))
+    _log_model_report(model)
+    return out.select("split", "primary_key", *JOB_COLUMNS_CURRENT)
+
+
+def impute_retired_self_employed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Retired self-employed people's former-job gaps: models trained on
+    retirees, pension by sex, then rules."""
+    model, out = _fit_apply(
+        [presets.retired_self_employed_models(), presets.retired_self_employed_rules()], wide_table(spark, base_dir)
+    )
+    _log_model_report(model)
+    return out.select("split", "primary_key", *JOB_COLUMNS_RETIRED)
+
+
+def impute_retired_employee(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every retiree's remaining former-job gaps: models, then codes from occupation."""
+    model, out = _fit_apply(
+        [presets.retired_employee_models(), presets.retired_employee_rules()], wide_table(spark, base_dir)
+    )
+    _log_model_report(model)
+    return out.select("split", "primary_key", *JOB_COLUMNS_RETIRED)
+
+
+def impute_all_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nine cohort imputers in order, each fitted on the previous stage's
+    learn output and applied to both splits; the fitted chain is saved and
+    the imputed table is stored, then read back as the result."""
+    from cohortlab.sources.tables import job_dir, write_snapshot
+
+    model, out = _fit_apply(presets.cohort_stages(), wide_table(spark, base_dir))
+    _log_model_report(model)
+    model.write().overwrite().save(job_dir(spark, "models", "cohort_imputation"))
+    return write_snapshot(out, job_dir(spark, "imputed", "all_cohorts"))
+
+
+def remaining_nulls(df: DataFrame, group_cols=("split", "activity_type"), skip=("split", "primary_key")) -> DataFrame:
+    """Rows and NULL (or NaN) cells per group and column, in long form."""
+    from cohortlab.operators.profile import _is_missing
+
+    cols = [c for c in df.columns if c not in skip]
+    wide = df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(_is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
+    )
+    long = wide.unpivot([*group_cols, "rows"], [f"m{i}" for i in range(len(cols))], "__slot", "missing")
+    names = df.sparkSession.createDataFrame([(f"m{i}", c) for i, c in enumerate(cols)], "__slot string, column_name string")
+    return long.join(F.broadcast(names), "__slot").select(
+        *group_cols, "column_name", F.col("rows").cast("bigint").alias("rows"), F.col("missing").cast("bigint").alias("missing")
+    )
+
+
+def missing_after_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells still missing per split, activity type and column after the
+    full cohort imputation."""
+    return remaining_nulls(impute_all_cohorts(spark, base_dir))
+
+
+DONOR_COLUMNS = JOB_COLUMNS_CURRENT
+
+
+def donor_group_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each occupation with a missing job code: donors with a job code
+    and their most frequent value of each job column."""
+    from cohortlab.operators.stats import group_modes
+
+    wide = wide_table(spark, base_dir, ("learn",))
+    groups = wide.filter(F.col("job_desc_current").isNull() & F.col("Occupation_42").isNotNull()).select("Occupation_42").distinct()
+    donors = wide.filter(F.col("job_desc_current").isNotNull() & F.col("Occupation_42").isNotNull())
+    counts = donors.groupBy("Occupation_42").agg(F.count(F.lit(1)).alias("count_with_job_desc"))
+    modes = group_modes(donors, DONOR_COLUMNS, ["Occupation_42"])
+    out = groups.join(counts, "Occupation_42", "left").join(modes, "Occupation_42", "left")
+    return out.select(
+        "Occupation_42", F.coalesce("count_with_job_desc", F.lit(0)).cast("bigint").alias("count_with_job_desc"), *DONOR_COLUMNS
+    )
+
+
+DONOR_GROUP_MODES_SQL = f"""
+WITH w AS (SELECT * FROM ({WIDE_TABLE_SQL}) WHERE split = 'learn'),
+g AS (SELECT DISTINCT Occupation_42 FROM w WHERE job_desc_current IS NULL AND Occupation_42 IS NOT NULL),
+d AS (SELECT * FROM w WHERE job_desc_current IS NOT NULL AND Occupation_42 IS NOT NULL)
+SELECT g.Occupation_42,
+       (SELECT count(*) FROM d WHERE d.Occupation_42 = g.Occupation_42) AS count_with_job_desc,
+       {", ".join(f"(SELECT v FROM (SELECT d.{c} AS v, count(*) AS n FROM d WHERE d.Occupation_42 = g.Occupation_42 AND d.{c} IS NOT NULL GROUP BY 1) ORDER BY n DESC, v LIMIT 1) AS {c}" for c in JOB_COLUMNS_CURRENT)}
+FROM g
+"""
