@@ -52,7 +52,7 @@ def person_base(people: DataFrame, split: str) -> DataFrame:
     """Distinct person rows with ``split`` first and ``target`` (NULL when the
     split has no label) after the person columns."""
     label = F.col(LABEL) if LABEL in people.columns else F.lit(None).cast("double")
-    return people.distinct().select(
+    return people.dropDuplicates().select(
         F.lit(split).alias("split"), *[F.col(c) for c in PERSON_COLUMNS], label.alias(LABEL)
     )
 

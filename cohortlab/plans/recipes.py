@@ -90,6 +90,7 @@ class ForestSettings:
     feature_subset: str = "onethird"
     max_bins: int = 64
     seed: int = 42
+    memory_mb: int = 1024
 
     def estimator(self, features: str = FEATURES) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -102,6 +103,7 @@ class ForestSettings:
             featureSubsetStrategy=self.feature_subset,
             maxBins=self.max_bins,
             seed=self.seed,
+            maxMemoryInMB=self.memory_mb,
         )
 
 
@@ -170,9 +172,9 @@ def _one_hot_stages(cats: Sequence[str], fill_level: str = MISSING_LEVEL) -> tup
             inputCols=[f"__f_{c}" for c in cats], outputCols=[f"__i_{c}" for c in cats],
             stringOrderType="alphabetAsc", handleInvalid="keep",
         ),
-        # The extra unseen slot is the last one and is dropped: unseen
-        # values get all zeros, a gap has its own indicator.
-        OneHotEncoder(inputCols=[f"__i_{c}" for c in cats], outputCols=[f"__h_{c}" for c in cats], dropLast=True, handleInvalid="keep"),
+        # The indexer's extra unseen index is the last category and is
+        # dropped: unseen values get all zeros, a gap has its own indicator.
+        OneHotEncoder(inputCols=[f"__i_{c}" for c in cats], outputCols=[f"__h_{c}" for c in cats], dropLast=True, handleInvalid="error"),
     ]
     return stages, [f"__h_{c}" for c in cats]
 

@@ -143,3 +143,11 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType | None =
 def write_predictions_csv(df: DataFrame, path: str, key: str = "primary_key", value: str = "target") -> None:
     """Write (key, prediction) as headed CSV files without an index column."""
     df.select(key, value).write.mode("overwrite").option("header", True).csv(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
