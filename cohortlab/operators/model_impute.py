@@ -157,9 +157,14 @@ class ModelImputer(Estimator, _ModelImputerParams, MLReadable, MLWritable):
             return ModelImputerModel._empty(self, targets, kinds)
         # Only predictors, targets and the donor flag are kept for the fit;
         # the narrow frame is reused by every model of this stage.
-        narrow = prepared.select(
-            *cats, *nums, *targets, F.coalesce(donor, F.lit(False)).alias("__donor")
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        spark = df.sparkSession
+        parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Spread over the cluster: forests make many passes over the donors.
+        narrow = (
+            prepared.select(*cats, *nums, *targets, F.coalesce(donor, F.lit(False)).alias("__donor"))
+            .repartition(parts)
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
             encoder = self._encoder(narrow).fit(narrow)
             encoded = encoder.transform(narrow.filter("__donor"))

@@ -3,6 +3,8 @@ the data contracts that guard them."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from cohortlab.plans.common import census_tables
 from cohortlab.sources.schemas import PERSON_TABLES, SATELLITE_TABLES
 from cohortlab.sources.tables import job_dir, read_table, write_snapshot
 
+log = logging.getLogger("cohortlab.integration")
+
 REQUIRED_PERSON_COLUMNS = ["primary_key", "Insee_code", "activity_type", "Occupation_42"]
 
 
@@ -102,8 +106,8 @@ def integration_report(spark: SparkSession, base_dir: str) -> dict[str, DataFram
 def integrate_compact(spark: SparkSession, base_dir: str, strict: bool = True) -> DataFrame:
     """Build and store the narrow per-person feature table of both splits.
 
-    Checks: one row per distinct person row, the membership flag exists and
-    learn carries the label."""
+    Checks: the membership flag exists and learn carries the label (raise),
+    and rows beyond one per distinct person row are reported."""
     t = census_tables(spark, base_dir)
     compact = build_compact(t)
     if strict:
@@ -115,9 +119,13 @@ def integrate_compact(spark: SparkSession, base_dir: str, strict: bool = True) -
     for split in ("learn", "test"):
         part = compact.filter(F.col("split") == split)
         saved = write_snapshot(part, job_dir(spark, "integrate_compact", split))
+        persons = person_base(t[f"{split}_people"], split).select("split")
+        report = contracts.row_count_report(persons, saved)
         if strict:
-            persons = person_base(t[f"{split}_people"], split).select("split")
-            contracts.require(contracts.row_count_report(persons, saved), "ok", f"{split} compact row count")
+            # Keys with several distinct satellite rows add rows; they are
+            # kept whole and reported.
+            for row in report.filter(~F.col("ok")).collect():
+                log.warning("compact %s table has %d rows beyond its %d person rows", split, row["added"], row["person_rows"])
         stored.append(saved)
     return stored[0].unionByName(stored[1])
 

@@ -275,9 +275,18 @@ def compact_ordinal_recipe(settings) -> Recipe:
     return Recipe(pipeline, COMPACT_NUMERIC, COMPACT_CATEGORICAL, one_hot=False, notes={"settings": settings})
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread fit rows over at least as many partitions as there are shuffle
+    partitions: tree training makes many passes over its input, and small
+    inputs coalesced into one partition would train on one core."""
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n)
+
+
 def fit(recipe: Recipe, train: DataFrame) -> PipelineModel:
     """Fit a recipe; boosted models get their early-stopping hold-out flag."""
-    return recipe.pipeline.fit(with_early_stop_flag(train))
+    return recipe.pipeline.fit(spread(with_early_stop_flag(train)))
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
