@@ -248,31 +248,34 @@ COMPACT_CATEGORICAL = [
 ]
 
 
-def compact_recipe(settings: BoostingSettings | None = None) -> Recipe:
-    """Compact features: train medians for numbers, train modes for
-    categories, one-hot codes and boosted trees."""
-    settings = settings or BoostingSettings()
-    stages = [
+def tabular_recipe(numeric: Sequence[str], categorical: Sequence[str], settings, one_hot: bool = False,
+                   fills: Sequence = ()) -> Recipe:
+    """Given columns: optional fill stages, numbers as they are (remaining
+    gaps far outside their range), categories as ordinal or one-hot codes,
+    then the model of ``settings``."""
+    num_stages, num_cols = _numeric_stages(list(numeric), scale=False)
+    cat_stages, cat_cols = (_one_hot_stages if one_hot else _ordinal_stages)(list(categorical))
+    pipeline = Pipeline(stages=list(fills) + num_stages + cat_stages + [_assemble(num_cols + cat_cols), settings.estimator()])
+    return Recipe(pipeline, list(numeric), list(categorical), one_hot=one_hot, notes={"settings": settings})
+
+
+def _compact_fills() -> list:
+    return [
         ft.StatisticImputer(inputCols=COMPACT_NUMERIC, strategy="median", castDouble=True),
         ft.StatisticImputer(inputCols=COMPACT_CATEGORICAL, strategy="mode"),
     ]
-    num_stages, num_cols = _numeric_stages(COMPACT_NUMERIC, scale=False)
-    cat_stages, cat_cols = _one_hot_stages(COMPACT_CATEGORICAL)
-    pipeline = Pipeline(stages=stages + num_stages + cat_stages + [_assemble(num_cols + cat_cols), settings.estimator()])
-    return Recipe(pipeline, COMPACT_NUMERIC, COMPACT_CATEGORICAL, one_hot=True, notes={"settings": settings})
+
+
+def compact_recipe(settings: BoostingSettings | None = None) -> Recipe:
+    """Compact features: train medians for numbers, train modes for
+    categories, one-hot codes and boosted trees."""
+    return tabular_recipe(COMPACT_NUMERIC, COMPACT_CATEGORICAL, settings or BoostingSettings(), True, _compact_fills())
 
 
 def compact_ordinal_recipe(settings) -> Recipe:
     """Compact features with median and mode fills and ordinal codes, for a
     boosted or forest model."""
-    stages = [
-        ft.StatisticImputer(inputCols=COMPACT_NUMERIC, strategy="median", castDouble=True),
-        ft.StatisticImputer(inputCols=COMPACT_CATEGORICAL, strategy="mode"),
-    ]
-    num_stages, num_cols = _numeric_stages(COMPACT_NUMERIC, scale=False)
-    cat_stages, cat_cols = _ordinal_stages(COMPACT_CATEGORICAL)
-    pipeline = Pipeline(stages=stages + num_stages + cat_stages + [_assemble(num_cols + cat_cols), settings.estimator()])
-    return Recipe(pipeline, COMPACT_NUMERIC, COMPACT_CATEGORICAL, one_hot=False, notes={"settings": settings})
+    return tabular_recipe(COMPACT_NUMERIC, COMPACT_CATEGORICAL, settings, False, _compact_fills())
 
 
 def spread(df: DataFrame) -> DataFrame:
