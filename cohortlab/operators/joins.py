@@ -14,13 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup that is broadcast; beyond it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+_ROW_COUNTS: dict[tuple[str, int], int] = {}
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only when the table has at most ``max_rows`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Broadcast hint only when the table has at most ``max_rows`` rows.
+
+    The count of a given lookup plan is taken once per application."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
 
 
 def join_satellite(

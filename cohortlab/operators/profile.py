@@ -61,29 +61,52 @@ def profile_table(df: DataFrame) -> DataFrame:
 def distinct_counts(
     df: DataFrame, group_cols: Sequence[str] = (), approx_rsd: float | None = None
 ) -> DataFrame:
-    """Distinct non-NULL values of every other column, per group; exact, or
-    HyperLogLog++ estimates with relative standard deviation ``approx_rsd``."""
+    """Distinct non-NULL values of every other column, per group.
+
+    Exact counts work in long form: (group, column, value) triples are
+    deduplicated with partial aggregation before one shuffle, then counted.
+    With ``approx_rsd``, HyperLogLog++ sketches of all columns are built in
+    one pass instead."""
     groups = list(group_cols)
     cols = [c for c in df.columns if c not in groups]
-
-    def one(c):
-        col = F.col(_q(c))
-        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            col = F.nanvl(col, F.lit(None).cast("double"))
-        if approx_rsd is None:
-            return F.count_distinct(col)
-        return F.approx_count_distinct(col, approx_rsd)
-
-    wide = df.groupBy(*groups).agg(*[one(c).alias(f"d{i}") for i, c in enumerate(cols)])
-    long = wide.unpivot(groups, [f"d{i}" for i in range(len(cols))], "__slot", "n_distinct")
-    names = df.sparkSession.createDataFrame(
-        [(f"d{i}", c) for i, c in enumerate(cols)], "__slot string, column_name string"
+    if approx_rsd is not None:
+        wide = df.groupBy(*groups).agg(
+            *[F.approx_count_distinct(_clean(df, c), approx_rsd).alias(f"d{i}") for i, c in enumerate(cols)]
+        )
+        long = wide.unpivot(groups, [f"d{i}" for i in range(len(cols))], "__slot", "n_distinct")
+        names = df.sparkSession.createDataFrame(
+            [(f"d{i}", c) for i, c in enumerate(cols)], "__slot string, column_name string"
+        )
+        return long.join(F.broadcast(names), on="__slot").select(
+            *groups, "column_name", F.col("n_distinct").cast("bigint").alias("n_distinct")
+        )
+    stacked = df.select(
+        *groups,
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), _clean(df, c).cast("string").alias("__v")) for c in cols])
+        ).alias("__s"),
+    ).select(*groups, "__s.*")
+    triples = stacked.filter(F.col("__v").isNotNull()).distinct()
+    counted = triples.groupBy(*groups, "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
+    # Columns with no value at all still get a row (count 0).
+    present = df.select(*groups).distinct().withColumn(
+        "column_name", F.explode(F.array(*[F.lit(c) for c in cols]))
     )
-    return long.join(F.broadcast(names), on="__slot").select(
-        *groups, "column_name", F.col("n_distinct").cast("bigint").alias("n_distinct")
+    return join_null_safe(present, counted, [*groups, "column_name"], "left").select(
+        *groups, "column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")
     )
 
 
+def _clean(df: DataFrame, c: str):
+    """A column with NaN as NULL and -0.0 as 0.0, so text forms of equal
+    numbers are equal."""
+    col = F.col(_q(c))
+    if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+        col = F.nanvl(col, F.lit(None).cast("double"))
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col
+
+
 def summary_by_group(df: DataFrame, value_col: str, group_col: str, all_label: str = "ALL") -> DataFrame:
     """Count, mean, exact median, minimum and maximum of a value per group
     (NULL its own group), plus one row over all rows labelled ``all_label``."""
