@@ -160,3 +160,32 @@ def coerce_numeric(spark: SparkSession, base_dir: str, column: str = "POPULATION
         raw.alias("raw"),
         coerce_numeric_expr(raw, secret_token).alias("value"),
     )
+
+
+COVERAGE_SATELLITES = ("current_jobs", "job_security", "retired_jobs", "pensions", "former_status", "sport_members")
+
+
+def satellite_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per split and activity type (NULL its own group): persons, and how
+    many of them have at least one row in each satellite. It shows where the
+    gaps that the cohort imputers fill come from."""
+    from cohortlab.operators.joins import join_membership_flag
+
+    t = census_tables(spark, base_dir)
+    persons = person_base(t["learn_people"], "learn").unionByName(person_base(t["test_people"], "test"))
+    people = persons.select("split", "primary_key", "activity_type")
+    for name in COVERAGE_SATELLITES:
+        people = join_membership_flag(people, t[name], flag=f"has_{name}")
+    return people.groupBy("split", "activity_type").agg(
+        F.count(F.lit(1)).alias("persons"),
+        *[F.sum(f"has_{name}").cast("bigint").alias(f"with_{name}") for name in COVERAGE_SATELLITES],
+    )
+
+
+SATELLITE_COVERAGE_SQL = f"""
+WITH p AS (SELECT 'learn' AS split, primary_key, activity_type FROM (SELECT DISTINCT * FROM learn_people)
+           UNION ALL SELECT 'test', primary_key, activity_type FROM (SELECT DISTINCT * FROM test_people))
+SELECT split, activity_type, count(*) AS persons,
+       {", ".join(f"count(*) FILTER (WHERE primary_key IN (SELECT primary_key FROM {n})) AS with_{n}" for n in COVERAGE_SATELLITES)}
+FROM p GROUP BY split, activity_type
+"""
