@@ -396,13 +396,21 @@ def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = wide_learn(spark, base_dir)
     model = rc.fit(_advanced_builder(rows), rows)
     path = _save(model, spark, "advanced")
-    loaded = PipelineModel.load(path)
     test = wide_table(spark, base_dir, ("test",)).drop("split")
     ids = test.withColumn("__row", F.monotonically_increasing_id())
     # Score the same stored rows with both models and pair them by row id.
-    stored = write_snapshot(ids, job_dir(spark, "snapshots", "save_load_rows"))
+    rows_path = job_dir(spark, "snapshots", "save_load_rows")
+    stored = write_snapshot(ids, rows_path)
     before = rc.predict(model, stored, keep=("__row", rc.KEY)).withColumnRenamed(rc.PREDICTION, "before")
-    after = rc.predict(loaded, stored, keep=("__row",)).withColumnRenamed(rc.PREDICTION, "after")
+    # The saved model is loaded in a separate session that never saw the
+    # training rows.
+    fresh = spark.newSession()
+    loaded = PipelineModel.load(path)
+    after_path = job_dir(spark, "snapshots", "save_load_scores")
+    rc.predict(loaded, fresh.read.parquet(rows_path), keep=("__row",)).withColumnRenamed(
+        rc.PREDICTION, "after"
+    ).write.mode("overwrite").parquet(after_path)
+    after = spark.read.parquet(after_path)
     return before.join(after, "__row").select(rc.KEY, "before", "after")
 
 
