@@ -8,7 +8,6 @@ missing marker.
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,23 +109,6 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), "cohortlab", *parts)
 
 
-def run_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder for one run of a job inside the shared folder."""
-    return posixpath.join(job_dir(spark, *parts), uuid.uuid4().hex)
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the session checkpoint folder at the shared folder when unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(job_dir(spark, "checkpoints"))
-
-
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Reliable checkpoint into the shared folder: survives executor loss."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
-
-
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a table as Parquet (replacing earlier output) and read it back."""
     df.write.mode("overwrite").parquet(path)
