@@ -134,11 +134,11 @@ def ordered_prefix(
     seed: int = 7,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
-    """Rows whose key is among the first floor(fraction x m) distinct keys in
-    hash order, m the number of distinct keys; nested for growing fractions."""
-    r = hash_rank(df, key, seed, bucket_bits)
-    keep = r.filter(F.col("rank") < floor_fraction("n_keys", fraction)).select(key)
-    return df.join(keep, on=key, how="left_semi")
+    """The first floor(fraction x m) of the m rows in (h(seed, key), key)
+    order; prefixes of growing fractions are nested."""
+    p, q = _ratio(fraction)
+    n = (df.count() * p) // q
+    return row_positions(df, key, seed, bucket_bits, "__pos").filter(F.col("__pos") < n).drop("__pos")
 
 
 def _ratio(fraction: float) -> tuple[int, int]:

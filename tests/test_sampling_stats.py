@@ -94,3 +94,13 @@ def test_feature_roles_force_codes(spark):
     schema = spark.createDataFrame([], "split string, primary_key long, target double, a string, Categorie long, b double").schema
     roles = {c: r for c, r, _ in feature_roles(schema)}
     assert roles == {"split": "split", "primary_key": "key", "target": "label", "a": "categorical", "Categorie": "categorical", "b": "numeric"}
+
+
+def test_ordered_prefix_takes_rows_in_hash_order(spark):
+    from cohortlab.operators.sampling import ordered_prefix
+
+    rows = [(k % 40, float(k)) for k in range(100)]  # repeated keys on purpose
+    df = spark.createDataFrame(rows, "primary_key long, v double")
+    small = {r.v for r in ordered_prefix(df, 0.1).collect()}
+    large = {r.v for r in ordered_prefix(df, 0.55).collect()}
+    assert len(small) == 10 and len(large) == 55 and small <= large
