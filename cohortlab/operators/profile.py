@@ -63,31 +63,27 @@ def distinct_counts(
 ) -> DataFrame:
     """Distinct non-NULL values of every other column, per group.
 
-    Exact counts work in long form: (group, column, value) triples are
-    deduplicated with partial aggregation before one shuffle, then counted.
-    With ``approx_rsd``, HyperLogLog++ sketches of all columns are built in
-    one pass instead."""
+    Both work in long form on (group, column, value) triples: exact counts
+    deduplicate them with partial aggregation before one shuffle; with
+    ``approx_rsd`` each (group, column) keeps one HyperLogLog++ sketch, so
+    memory per task is one small sketch per column."""
     groups = list(group_cols)
     cols = [c for c in df.columns if c not in groups]
-    if approx_rsd is not None:
-        wide = df.groupBy(*groups).agg(
-            *[F.approx_count_distinct(_clean(df, c), approx_rsd).alias(f"d{i}") for i, c in enumerate(cols)]
-        )
-        long = wide.unpivot(groups, [f"d{i}" for i in range(len(cols))], "__slot", "n_distinct")
-        names = df.sparkSession.createDataFrame(
-            [(f"d{i}", c) for i, c in enumerate(cols)], "__slot string, column_name string"
-        )
-        return long.join(F.broadcast(names), on="__slot").select(
-            *groups, "column_name", F.col("n_distinct").cast("bigint").alias("n_distinct")
-        )
     stacked = df.select(
         *groups,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), _clean(df, c).cast("string").alias("__v")) for c in cols])
         ).alias("__s"),
     ).select(*groups, "__s.*")
-    triples = stacked.filter(F.col("__v").isNotNull()).distinct()
-    counted = triples.groupBy(*groups, "column_name").agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
+    values = stacked.filter(F.col("__v").isNotNull())
+    if approx_rsd is None:
+        counted = values.distinct().groupBy(*groups, "column_name").agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_distinct")
+        )
+    else:
+        counted = values.groupBy(*groups, "column_name").agg(
+            F.approx_count_distinct("__v", approx_rsd).cast("bigint").alias("n_distinct")
+        )
     # Columns with no value at all still get a row (count 0).
     present = df.select(*groups).distinct().withColumn(
         "column_name", F.explode(F.array(*[F.lit(c) for c in cols]))
