@@ -54,6 +54,9 @@ class BoostingSettings:
     early_stop: bool = True
     max_bins: int = 64
     seed: int = 42
+    # Rounds between reliable checkpoints of the running predictions (when
+    # the session has a checkpoint folder): bounds the lineage of long runs.
+    checkpoint_interval: int = 50
 
     def depth(self) -> int:
         d = []
@@ -75,6 +78,7 @@ class BoostingSettings:
             maxBins=self.max_bins,
             seed=self.seed,
             lossType="squared",
+            checkpointInterval=self.checkpoint_interval,
         )
         if self.early_stop:
             est.setValidationIndicatorCol("__early_stop")
