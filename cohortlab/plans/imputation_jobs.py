@@ -255,3 +255,80 @@ SELECT g.Occupation_42,
        {", ".join(f"(SELECT v FROM (SELECT d.{c} AS v, count(*) AS n FROM d WHERE d.Occupation_42 = g.Occupation_42 AND d.{c} IS NOT NULL GROUP BY 1) ORDER BY n DESC, v LIMIT 1) AS {c}" for c in JOB_COLUMNS_CURRENT)}
 FROM g
 """
+
+
+_CURRENT_TEXT = ["job_desc", "Work_condition", "terms_of_emp", "OCCUPATIONAL_STATUS", "ECONOMIC_SECTOR",
+                 "EMPLOYER_TYPE", "Job_dep", "Employee_count", "N3", "N2", "N1"]
+_NON_EMPLOYED = "(activity_type = 'type1_2' OR starts_with(activity_type, 'type2_'))"
+_NON_RETIRED = "(activity_type IS DISTINCT FROM 'type2_1')"
+
+
+def _na_fill(col: str, text: bool, cond: str) -> str:
+    value = "'not_applicable'" if text else "0"
+    return f"coalesce({col}, CASE WHEN {cond} THEN {value} END) AS {col}"
+
+
+IMPUTE_NOT_APPLICABLE_SQL = f"""
+SELECT split, primary_key, activity_type,
+       {", ".join(_na_fill(c, c.split("_current")[0] in _CURRENT_TEXT, _NON_EMPLOYED) for c in JOB_COLUMNS_CURRENT)},
+       {", ".join(_na_fill(c, c.split("_retired")[0] in _CURRENT_TEXT, _NON_RETIRED) for c in JOB_COLUMNS_RETIRED)}
+FROM ({WIDE_TABLE_SQL}) w
+"""
+
+IMPUTE_ABSENT_MEMBERSHIP_SQL = f"""
+SELECT split, primary_key, coalesce(Sports, 'not_applicable') AS Sports,
+       coalesce(CAST(Categorie AS VARCHAR), 'not_applicable') AS Categorie
+FROM ({WIDE_TABLE_SQL}) w
+"""
+
+BUCKET_RARE_CATEGORIES_SQL = f"""
+WITH w AS ({WIDE_TABLE_SQL}),
+top AS (SELECT AAV2020 FROM w WHERE split = 'learn' AND AAV2020 IS NOT NULL
+        GROUP BY AAV2020 ORDER BY count(*) DESC, AAV2020 LIMIT 100)
+SELECT split, primary_key,
+       CASE WHEN AAV2020 IS NULL OR AAV2020 IN (SELECT AAV2020 FROM top)
+                 OR AAV2020 IN ('000', 'BAL', 'CHA', 'GEN', 'LAU', 'LUX', 'MON', 'SAR')
+            THEN AAV2020 ELSE '101' END AS AAV2020,
+       CAST(CATEAAV2020 AS VARCHAR) AS CATEAAV2020
+FROM w
+"""
+
+
+def _fixed_fill_sql(sfx: str, cohort: str, extra: dict[str, str]) -> str:
+    rules = {
+        f"job_desc{sfx}": "'100x'", f"Earnings{sfx}": None, f"WORKING_HOURS{sfx}": "2667",
+        f"Work_condition{sfx}": "'C'", f"terms_of_emp{sfx}": "'AUT'", f"OCCUPATIONAL_STATUS{sfx}": "'O'",
+        f"ECONOMIC_SECTOR{sfx}": "'AZ'", f"EMPLOYER_TYPE{sfx}": "'ct_0'", f"Job_dep{sfx}": "substr(Insee_code, 1, 2)",
+        f"Employee_count{sfx}": "'unknown'", f"N3{sfx}": "'100x'", f"N2{sfx}": "Occupation_42", f"N1{sfx}": "'csp_1'",
+    }
+    rules.update(extra)
+    cols = JOB_COLUMNS_CURRENT if sfx == "_current" else JOB_COLUMNS_RETIRED
+    out = []
+    for c in cols:
+        v = rules.get(c)
+        out.append(c if v is None else f"coalesce({c}, CASE WHEN {cohort} THEN {v} END) AS {c}")
+    return ", ".join(out)
+
+
+IMPUTE_FARMER_SQL = f"""
+SELECT split, primary_key, {_fixed_fill_sql("_current", "starts_with(Occupation_42, 'csp_1')", {
+    "Earnings_current": "CASE WHEN HIGHEST_DIPLOMA IN ('EDU1.8', 'EDU1.9') THEN 28600 "
+                        "WHEN HIGHEST_DIPLOMA IN ('EDU1.6', 'EDU1.7') THEN 24900 "
+                        "WHEN HIGHEST_DIPLOMA IN ('EDU1.3', 'EDU1.4', 'EDU1.5') THEN 22300 ELSE 20500 END"})}
+FROM ({WIDE_TABLE_SQL}) w
+"""
+
+IMPUTE_RETIRED_FARMER_SQL = f"""
+SELECT split, primary_key, {_fixed_fill_sql("_retired", "(activity_type = 'type2_1' AND starts_with(Occupation_42, 'csp_7_1'))", {
+    "RETIREMENT_INCOME": "CASE sex WHEN 'Female' THEN 870 WHEN 'Male' THEN 1080 END"})}
+FROM ({WIDE_TABLE_SQL}) w
+"""
+
+WORK_CONDITION_FROM_HOURS_SQL = f"""
+SELECT split, primary_key, WORKING_HOURS_current,
+       coalesce(Work_condition_current,
+                CASE WHEN activity_type = 'type1_1' THEN
+                  CASE WHEN WORKING_HOURS_current > 1607 THEN 'C' WHEN WORKING_HOURS_current <= 1607 THEN 'P' END
+                END) AS Work_condition_current
+FROM ({WIDE_TABLE_SQL}) w
+"""

@@ -189,3 +189,23 @@ SELECT split, activity_type, count(*) AS persons,
        {", ".join(f"count(*) FILTER (WHERE primary_key IN (SELECT primary_key FROM {n})) AS with_{n}" for n in COVERAGE_SATELLITES)}
 FROM p GROUP BY split, activity_type
 """
+
+
+CHECK_KEY_LEAKAGE_SQL = """
+WITH a AS (SELECT primary_key, count(*) AS learn_rows FROM learn_people GROUP BY 1),
+b AS (SELECT primary_key, count(*) AS test_rows FROM test_people GROUP BY 1)
+SELECT a.primary_key, learn_rows, test_rows FROM a JOIN b ON a.primary_key = b.primary_key
+"""
+
+SPORT_LABELS_SQL = """
+SELECT m.primary_key, m.Sports, coalesce(c.Nom_federation, m.Sports) AS label
+FROM (SELECT DISTINCT primary_key, Sports FROM sport_members) m
+LEFT JOIN sport_codes c ON m.Sports = c.Code
+"""
+
+CHECK_UNIQUE_KEY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, sum(n) AS row_count, count(*) AS distinct_keys, sum(n) - count(*) AS extra_rows,
+           count(*) FILTER (WHERE n > 1) AS repeated_keys, sum(x) AS exact_repeats, sum(n) - count(*) = 0 AS ok
+    FROM (SELECT primary_key, sum(c) AS n, sum(c - 1) AS x FROM (SELECT *, count(*) AS c FROM {t} GROUP BY ALL) GROUP BY primary_key)"""
+    for t in PERSON_TABLES + SATELLITE_TABLES
+)
