@@ -200,10 +200,16 @@ def impute_all_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     the imputed table is stored, then read back as the result."""
     from cohortlab.sources.tables import job_dir, write_snapshot
 
+    import logging
+
     model, out = _fit_apply(presets.cohort_stages(), wide_table(spark, base_dir))
     _log_model_report(model)
     model.write().overwrite().save(job_dir(spark, "models", "cohort_imputation"))
-    return write_snapshot(out, job_dir(spark, "imputed", "all_cohorts"))
+    stored = write_snapshot(out, job_dir(spark, "imputed", "all_cohorts"))
+    log = logging.getLogger("cohortlab.imputation")
+    for row in remaining_nulls(stored, group_cols=("split",)).filter(F.col("missing") > 0).collect():
+        log.info("after imputation, %s.%s has %d missing of %d", row["split"], row["column_name"], row["missing"], row["rows"])
+    return stored
 
 
 def remaining_nulls(df: DataFrame, group_cols=("split", "activity_type"), skip=("split", "primary_key")) -> DataFrame:
