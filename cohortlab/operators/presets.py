@@ -10,7 +10,8 @@ csp_7_1 retired farmers, csp_7_2 retired self-employed, csp_7 retirees.
 
 from __future__ import annotations
 
-from cohortlab.operators.rules import CohortRuleImputer
+from cohortlab.operators.model_impute import cohort_model_imputer
+from cohortlab.operators.rules import AbsentMembershipImputer, CohortRuleImputer, NotApplicableImputer, RareCategoryBucketer
 
 CURRENT = "_current"
 RETIRED = "_retired"
@@ -164,8 +165,6 @@ MIN_DONORS = 100
 
 
 def _model_imputer(targets, donors: str, recipients: str, **params):
-    from cohortlab.operators.model_impute import cohort_model_imputer
-
     return cohort_model_imputer(
         targets,
         donors,
@@ -220,8 +219,6 @@ def cohort_stages(**model_params) -> list:
     employee, retired farmer, retired self-employed, retired employee. Model
     imputers precede the rules of their cohort, whose full-time flag reads
     the filled hours."""
-    from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImputer, RareCategoryBucketer
-
     return [
         NotApplicableImputer(),
         AbsentMembershipImputer(),

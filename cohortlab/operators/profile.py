@@ -22,7 +22,7 @@ def _q(c: str) -> str:
     return f"`{c}`"
 
 
-def _is_missing(df: DataFrame, c: str):
+def missing_cell(df: DataFrame, c: str):
     dt = df.schema[c].dataType
     col = F.col(_q(c))
     if isinstance(dt, (T.DoubleType, T.FloatType)):
@@ -37,7 +37,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     cols = df.columns
     counts = df.agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(_is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)],
+        *[F.count_if(missing_cell(df, c)).alias(f"m{i}") for i, c in enumerate(cols)],
     )
     long = counts.unpivot("__rows", [f"m{i}" for i in range(len(cols))], "__slot", "missing")
     meta = spark.createDataFrame(

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import presets
+from cohortlab.operators.model_impute import ModelImputerModel, cohort_model_imputer
+from cohortlab.operators.profile import missing_cell
 from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImputer, RareCategoryBucketer
+from cohortlab.operators.stats import group_modes
 from cohortlab.plans.common import wide_table
 from cohortlab.plans.integration_sql import WIDE_TABLE_SQL
+from cohortlab.sources.tables import job_dir, write_snapshot
+
+log = logging.getLogger("cohortlab.imputation")
 
 JOB_COLUMNS_CURRENT = [
     f"{c}_current"
@@ -114,18 +123,11 @@ def _learn(df: DataFrame) -> DataFrame:
 def _fit_apply(stages, wide: DataFrame):
     """Fit a chain of stages on learn rows (each on the previous stage's
     output) and apply the fitted chain to both splits."""
-    from pyspark.ml import Pipeline
-
     model = Pipeline(stages=list(stages)).fit(_learn(wide))
     return model, model.transform(wide)
 
 
 def _log_model_report(model) -> None:
-    import logging
-
-    from cohortlab.operators.model_impute import ModelImputerModel
-
-    log = logging.getLogger("cohortlab.imputation")
     for stage in getattr(model, "stages", [model]):
         if isinstance(stage, ModelImputerModel):
             for target, donors, ran in stage.report():
@@ -135,8 +137,6 @@ def _log_model_report(model) -> None:
 def impute_by_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees' missing yearly hours predicted by a forest trained on
     employees with observed hours (more than 100 donors needed)."""
-    from cohortlab.operators.model_impute import cohort_model_imputer
-
     stage = cohort_model_imputer(
         [("WORKING_HOURS_current", "regression")], presets.COHORT_EMPLOYED, presets.COHORT_EMPLOYED,
         presets.IMPUTATION_NUMERIC_PREDICTORS, presets.IMPUTATION_CATEGORICAL_PREDICTORS, minDonors=presets.MIN_DONORS,
@@ -149,8 +149,6 @@ def impute_by_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 def impute_by_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees' missing economic sector predicted by a forest classifier
     trained on employees with an observed sector."""
-    from cohortlab.operators.model_impute import cohort_model_imputer
-
     stage = cohort_model_imputer(
         [("ECONOMIC_SECTOR_current", "classification")], presets.COHORT_EMPLOYED, presets.COHORT_EMPLOYED,
         presets.IMPUTATION_NUMERIC_PREDICTORS, presets.IMPUTATION_CATEGORICAL_PREDICTORS, minDonors=presets.MIN_DONORS,
@@ -198,15 +196,10 @@ def impute_all_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nine cohort imputers in order, each fitted on the previous stage's
     learn output and applied to both splits; the fitted chain is saved and
     the imputed table is stored, then read back as the result."""
-    from cohortlab.sources.tables import job_dir, write_snapshot
-
-    import logging
-
     model, out = _fit_apply(presets.cohort_stages(), wide_table(spark, base_dir))
     _log_model_report(model)
     model.write().overwrite().save(job_dir(spark, "models", "cohort_imputation"))
     stored = write_snapshot(out, job_dir(spark, "imputed", "all_cohorts"))
-    log = logging.getLogger("cohortlab.imputation")
     for row in remaining_nulls(stored, group_cols=("split",)).filter(F.col("missing") > 0).collect():
         log.info("after imputation, %s.%s has %d missing of %d", row["split"], row["column_name"], row["missing"], row["rows"])
     return stored
@@ -214,11 +207,9 @@ def impute_all_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def remaining_nulls(df: DataFrame, group_cols=("split", "activity_type"), skip=("split", "primary_key")) -> DataFrame:
     """Rows and NULL (or NaN) cells per group and column, in long form."""
-    from cohortlab.operators.profile import _is_missing
-
     cols = [c for c in df.columns if c not in skip]
     wide = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(_is_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(missing_cell(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
     )
     long = wide.unpivot([*group_cols, "rows"], [f"m{i}" for i in range(len(cols))], "__slot", "missing")
     names = df.sparkSession.createDataFrame([(f"m{i}", c) for i, c in enumerate(cols)], "__slot string, column_name string")
@@ -239,8 +230,6 @@ DONOR_COLUMNS = JOB_COLUMNS_CURRENT
 def donor_group_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each occupation with a missing job code: donors with a job code
     and their most frequent value of each job column."""
-    from cohortlab.operators.stats import group_modes
-
     wide = wide_table(spark, base_dir, ("learn",))
     groups = wide.filter(F.col("job_desc_current").isNull() & F.col("Occupation_42").isNotNull()).select("Occupation_42").distinct()
     donors = wide.filter(F.col("job_desc_current").isNotNull() & F.col("Occupation_42").isNotNull())

@@ -349,7 +349,8 @@ def search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, settings string, mean_r2 double, best_of_model boolean")
 
 
-def _load_or_train(spark: SparkSession, base_dir: str, name: str, train_job) -> PipelineModel:
+def load_or_train(spark: SparkSession, base_dir: str, name: str, train_job) -> PipelineModel:
+    """The saved model ``name``; trains it with ``train_job`` first when absent."""
     path = job_dir(spark, "models", name)
     if not path_exists(spark, path):
         train_job(spark, base_dir).count()
@@ -369,7 +370,7 @@ def _summarise(pred: DataFrame, name: str) -> None:
 def predict_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every test person scored with the saved main model, written as a
     headed CSV of primary_key and target; the written rows are returned."""
-    model = _load_or_train(spark, base_dir, "main", train_main_model)
+    model = load_or_train(spark, base_dir, "main", train_main_model)
     test = wide_table(spark, base_dir, ("test",)).drop("split")
     pred = score_rows(model, test)
     path = job_dir(spark, "predictions", "test")
@@ -382,7 +383,7 @@ def predict_test(spark: SparkSession, base_dir: str) -> DataFrame:
 def predict_compact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact test features scored with the saved compact model, written as
     a headed CSV."""
-    model = _load_or_train(spark, base_dir, "compact", train_compact_search)
+    model = load_or_train(spark, base_dir, "compact", train_compact_search)
     test = compact_table(spark, base_dir, ("test",)).drop("split", "Insee_code")
     pred = score_rows(model, test)
     path = job_dir(spark, "predictions", "compact")
