@@ -69,7 +69,7 @@ class _ModelImputerParams(Params):
             categoricalPredictors=[],
             departmentFrom="Insee_code",
             minDonors=100,
-            numTrees=20,
+            numTrees=10,
             maxDepth=8,
             maxBins=64,
             seed=42,
@@ -104,7 +104,7 @@ class ModelImputer(Estimator, _ModelImputerParams, MLReadable, MLWritable):
         categoricalPredictors=(),
         departmentFrom="Insee_code",
         minDonors=100,
-        numTrees=20,
+        numTrees=10,
         maxDepth=8,
         maxBins=64,
         seed=42,
