@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _c(col) -> Column:
@@ -33,10 +34,13 @@ def code_from_digits(col, suffix: str = "0x") -> Column:
     return F.concat(F.nullif(digits, F.lit("")), F.lit(suffix))
 
 
-def decimal_text(col) -> Column:
-    """Numeric code as text without a fractional part for whole numbers
-    (3 gives ``3``, not ``3.0``); NULL stays NULL."""
+def decimal_text(col, dtype=None) -> Column:
+    """A code as text; floating codes that are whole numbers lose their
+    fractional part (3.0 gives ``3``). NULL stays NULL."""
     c = _c(col)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        whole = c == F.floor(c)
+        return F.when(whole, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
     return c.cast("string")
 
 

@@ -119,7 +119,7 @@ class AbsentMembershipImputer(Transformer, DefaultParamsReadable, DefaultParamsW
     def _transform(self, df: DataFrame) -> DataFrame:
         cols = [c for c in self.getOrDefault(self.inputCols) if c in df.columns]
         return df.withColumns(
-            {c: F.coalesce(decimal_text(c), F.lit(NOT_APPLICABLE)) for c in cols}
+            {c: F.coalesce(decimal_text(c, df.schema[c].dataType), F.lit(NOT_APPLICABLE)) for c in cols}
         ) if cols else df
 
 
@@ -192,7 +192,7 @@ class RareCategoryBucketerModel(Model, DefaultParamsReadable, DefaultParamsWrita
         }
         for t in self.getOrDefault(self.textCols):
             if t in df.columns:
-                out[t] = decimal_text(t)
+                out[t] = decimal_text(t, df.schema[t].dataType)
         return df.withColumns(out)
 
 

@@ -139,3 +139,9 @@ def test_rule_stages_round_trip(spark, tmp_path, stage):
     loaded = CohortRuleImputer.load(path)
     df = _farmer_rows(spark)
     assert loaded.transform(df).collect() == s.transform(df).collect()
+
+
+def test_membership_codes_as_decimal_text(spark):
+    df = spark.createDataFrame([(1, "F1", 3.0), (2, None, 2.5), (3, "F2", None)], "primary_key long, Sports string, Categorie double")
+    out = {r.primary_key: r.Categorie for r in AbsentMembershipImputer().transform(df).collect()}
+    assert out == {1: "3", 2: "2.5", 3: "not_applicable"}
