@@ -30,6 +30,19 @@ def missing_cell(df: DataFrame, c: str):
     return col.isNull()
 
 
+def missing_by_group(df: DataFrame, group_cols=("split", "activity_type"), skip=("split", "primary_key")) -> DataFrame:
+    """Rows and NULL (or NaN) cells per group and column, in long form."""
+    cols = [c for c in df.columns if c not in skip]
+    wide = df.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(missing_cell(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
+    )
+    long = wide.unpivot([*group_cols, "rows"], [f"m{i}" for i in range(len(cols))], "__slot", "missing")
+    names = df.sparkSession.createDataFrame([(f"m{i}", c) for i, c in enumerate(cols)], "__slot string, column_name string")
+    return long.join(F.broadcast(names), "__slot").select(
+        *group_cols, "column_name", F.col("rows").cast("bigint").alias("rows"), F.col("missing").cast("bigint").alias("missing")
+    )
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: position, type name, row count, missing cells
     (NaN counted), column count and the table's total missing cells."""

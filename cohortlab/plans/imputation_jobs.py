@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import presets
 from cohortlab.operators.model_impute import ModelImputerModel, cohort_model_imputer
-from cohortlab.operators.profile import missing_cell
+from cohortlab.operators.profile import missing_by_group
 from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImputer, RareCategoryBucketer
 from cohortlab.operators.stats import group_modes
 from cohortlab.plans.common import wide_table
@@ -200,28 +200,15 @@ def impute_all_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     _log_model_report(model)
     model.write().overwrite().save(job_dir(spark, "models", "cohort_imputation"))
     stored = write_snapshot(out, job_dir(spark, "imputed", "all_cohorts"))
-    for row in remaining_nulls(stored, group_cols=("split",)).filter(F.col("missing") > 0).collect():
+    for row in missing_by_group(stored, group_cols=("split",)).filter(F.col("missing") > 0).collect():
         log.info("after imputation, %s.%s has %d missing of %d", row["split"], row["column_name"], row["missing"], row["rows"])
     return stored
 
 
-def remaining_nulls(df: DataFrame, group_cols=("split", "activity_type"), skip=("split", "primary_key")) -> DataFrame:
-    """Rows and NULL (or NaN) cells per group and column, in long form."""
-    cols = [c for c in df.columns if c not in skip]
-    wide = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count_if(missing_cell(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
-    )
-    long = wide.unpivot([*group_cols, "rows"], [f"m{i}" for i in range(len(cols))], "__slot", "missing")
-    names = df.sparkSession.createDataFrame([(f"m{i}", c) for i, c in enumerate(cols)], "__slot string, column_name string")
-    return long.join(F.broadcast(names), "__slot").select(
-        *group_cols, "column_name", F.col("rows").cast("bigint").alias("rows"), F.col("missing").cast("bigint").alias("missing")
-    )
-
-
 def missing_after_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells still missing per split, activity type and column after the
     full cohort imputation."""
-    return remaining_nulls(impute_all_cohorts(spark, base_dir))
+    return missing_by_group(impute_all_cohorts(spark, base_dir))
 
 
 DONOR_COLUMNS = JOB_COLUMNS_CURRENT

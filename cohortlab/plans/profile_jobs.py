@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.codes import log10_positive, pow10
 from cohortlab.functions.hashing import seeded_uniform
 from cohortlab.operators import profile
+from cohortlab.operators.integrate import FULL_COLUMNS
 from cohortlab.operators.stats import exact_median
 from cohortlab.plans.common import census_tables, learn_people, wide_table
 from cohortlab.plans.integration_sql import WIDE_TABLE_SQL
@@ -25,6 +26,22 @@ def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.profile_table(wide_table(spark, base_dir, ("learn",)))
 
 
+def profile_missing_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and missing cells per split, activity type and column of the wide
+    table before any imputation: where the cohort imputers have work to do.
+    Set beside ``missing_after_imputation`` to see what they filled."""
+    return profile.missing_by_group(wide_table(spark, base_dir))
+
+
+# Missing cells per split, activity type and wide-table column.
+PROFILE_MISSING_BY_COHORT_SQL = "WITH w AS ({wide})\n".format(wide=WIDE_TABLE_SQL) + "\nUNION ALL\n".join(
+    f"SELECT split, activity_type, '{c}' AS column_name, count(*) AS rows, count_if({c} IS NULL) AS missing "
+    "FROM w GROUP BY split, activity_type"
+    for c in FULL_COLUMNS
+    if c not in ("split", "primary_key")
+)
+
+
 def profile_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct non-NULL values of every wide-table column per split."""
     return profile.distinct_counts(wide_table(spark, base_dir), ["split"])

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortlab.operators.profile import missing_by_group
 from cohortlab.plans import diagnostic_jobs, feature_jobs, imputation_jobs, integration_jobs, profile_jobs
 from tests.oracle import duck
 from cohortlab.plans.integration_sql import COMPACT_TABLE_SQL, WIDE_TABLE_SQL
@@ -144,7 +145,7 @@ def test_impute_all_cohorts_keeps_observed_cells(spark, small_dir):
     before = wide_table(spark, small_dir).toPandas().sort_values(["split", "primary_key"]).reset_index(drop=True)
     after = imputation_jobs.impute_all_cohorts(spark, small_dir).toPandas()
     assert len(after) == len(before)
-    missing = imputation_jobs.remaining_nulls(
+    missing = missing_by_group(
         imputation_jobs.impute_all_cohorts(spark, small_dir)
     ).toPandas()
     assert (missing.missing <= missing.rows).all()
