@@ -4,7 +4,8 @@ Exact quantiles use order statistics rather than an aggregate that holds a
 group's values in one task: rows are range-partitioned on (group, value) so
 that a large group is spread over many tasks, each task counts its rows per
 group, and the small table of (task, group) counts gives every row its exact
-position within its group. Only the rows at the wanted positions are kept,
+position within its group. A row number breaks ties in the range order, so
+one value held by many rows is spread over tasks too. Only the rows at the wanted positions are kept,
 then interpolated. Memory per task stays bounded whatever the group sizes.
 """
 
@@ -43,6 +44,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return out.drop(*[f"__r_{c}" for c in on])
 
 
+def range_ordered(df: DataFrame, order_cols: Sequence[str], num_partitions: int) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order_cols``, with their task
+    number (``__pid``) and a position that grows within each task (``__idx``).
+
+    A row number taken from the input breaks ties, so a value shared by a
+    large share of the rows (or many copies of one row) is spread over
+    several tasks instead of filling one."""
+    keyed = df.withColumn("__tie", F.monotonically_increasing_id())
+    cols = [*order_cols, "__tie"]
+    ordered = keyed.repartitionByRange(num_partitions, *cols).sortWithinPartitions(*cols)
+    return ordered.drop("__tie").withColumn(_PID, F.spark_partition_id()).withColumn(
+        _IDX, F.monotonically_increasing_id()
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
@@ -58,10 +74,7 @@ def exact_quantiles(
     groups = _group_cols(group_cols)
     vals = df.select(*groups, F.col(value_col).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = vals.repartitionByRange(parts, *groups, "__v").sortWithinPartitions(*groups, "__v")
-    ordered = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _IDX, F.monotonically_increasing_id()
-    )
+    ordered = range_ordered(vals, [*groups, "__v"], parts)
     # Per (task, group): first index and row count; a table of at most
     # tasks + groups rows.
     blocks = ordered.groupBy(_PID, *groups).agg(

@@ -12,7 +12,7 @@ from cohortlab.functions.hashing import seeded_hash
 from cohortlab.operators import diagnostics as dg
 from cohortlab.operators.features import feature_roles
 from cohortlab.operators.sampling import fold_ids, hash_rank, row_positions, split_roles
-from cohortlab.operators.stats import exact_quantiles, group_modes
+from cohortlab.operators.stats import exact_quantiles, group_modes, range_ordered
 from cohortlab.plans.feature_jobs import base_name
 
 
@@ -60,6 +60,25 @@ def test_exact_quantiles_match_numpy(spark):
         assert abs(q50 - np.quantile(vals, 0.5)) < 1e-12 and abs(q95 - np.quantile(vals, 0.95)) < 1e-12
 
 
+def test_exact_quantiles_with_one_value_held_by_half_the_rows(spark):
+    rng = np.random.default_rng(1)
+    rows = [("a", 5.0)] * 600 + [("a", float(v)) for v in rng.normal(size=600)] + [("b", 5.0)] * 7
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: (r.n, r.q_0, r.q_1, r.q_2) for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"], num_partitions=8).collect()}
+    for g in ("a", "b"):
+        vals = np.array([v for gg, v in rows if gg == g])
+        n, *qs = got[g]
+        assert n == len(vals)
+        for q, p in zip(qs, (0.1, 0.5, 0.9)):
+            assert abs(q - np.quantile(vals, p)) < 1e-12
+
+
+def test_range_order_spreads_a_repeated_value(spark):
+    df = spark.createDataFrame([(5.0,)] * 800 + [(float(i),) for i in range(200)], "v double").repartition(4)
+    sizes = [r["count"] for r in range_ordered(df, ["v"], 8).groupBy("__pid").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 400
+
+
 def test_outlier_bands_on_four_errors(spark):
     df = spark.createDataFrame([(float(e),) for e in (1, 2, 3, 10)], "abs_error double")
     th = dg.percentile_thresholds(df)
