@@ -1,9 +1,13 @@
 """Left equi-joins used to widen the person table.
 
 Satellites grow with the person table and are joined by a shuffle on the key
-(sort-merge, with adaptive skew splitting). Lookups are code lists whose size
-is bounded by the domain; they are broadcast only after their row count has
-been checked against a bound, and joined by shuffle beyond it.
+(sort-merge). Adaptive execution splits a skewed left side, but not the right
+side of a left join, so keys that hold more than ``HOT_KEY_ROWS`` satellite
+rows are found first (one aggregation of the key column) and only those keys
+are salted: their satellite rows are dealt over several salt values and their
+left rows are repeated once per salt. Lookups are code lists whose size is
+bounded by the domain; they are broadcast only after their row count has been
+checked against a bound, and joined by shuffle beyond it.
 """
 
 from __future__ import annotations
@@ -16,6 +20,10 @@ from pyspark.sql import functions as F
 # Largest lookup that is broadcast; beyond it the join shuffles.
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# Satellite rows per key beyond which the key is salted, and the rows each
+# salt value receives.
+HOT_KEY_ROWS = 100_000
+
 
 _ROW_COUNTS: dict[tuple[str, int], int] = {}
 
@@ -30,6 +38,69 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
 
 
+_HOT_COUNTS: dict[tuple, int] = {}
+
+
+def _hot_keys(right: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows and the salt count each needs."""
+    return (
+        right.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") > hot_rows)
+        .select(key, F.ceil(F.col("__n") / F.lit(hot_rows)).cast("int").alias("__salts"))
+    )
+
+
+def hot_key_count(right: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> int:
+    """How many keys hold more than ``hot_rows`` rows; taken once per plan
+    and application."""
+    ck = (right.sparkSession.sparkContext.applicationId, right.semanticHash(), key, hot_rows)
+    if ck not in _HOT_COUNTS:
+        _HOT_COUNTS[ck] = _hot_keys(right, key, hot_rows).count()
+    return _HOT_COUNTS[ck]
+
+
+def left_join_by_key(
+    left: DataFrame, right: DataFrame, key: str = "primary_key", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """``left LEFT JOIN right USING (key)`` that stays balanced when a few
+    keys hold a large share of the right rows.
+
+    Right rows with a NULL key can match nothing and are dropped before the
+    shuffle. Without hot keys this is the plain sort-merge (or size-checked
+    broadcast) join. With them, the join runs on (key, salt): each hot key's
+    right rows are dealt over ``ceil(rows / hot_rows)`` salt values by a hash
+    of the whole row (satellites are deduplicated first, so rows differ and
+    the deal is even and repeatable), its left rows are repeated once per
+    salt value, and every other key has the single salt 0. Each (left,
+    right) pair is formed exactly once and no task receives much more than
+    ``hot_rows`` right rows of one key. A hot key always has matches, so a
+    repeated left row that found none in its salt is dropped; unmatched rows
+    of other keys are kept as in any left join. Both sides are used once,
+    so chained joins keep a linear plan."""
+    r = right.filter(F.col(key).isNotNull())
+    n_hot = hot_key_count(r, key, hot_rows)
+    if n_hot == 0:
+        return left.join(r, on=key, how="left")
+    hot = _hot_keys(r, key, hot_rows)
+    if n_hot <= DEFAULT_BROADCAST_ROWS:
+        hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in r.columns])
+    right_t = (
+        r.join(hot, on=key, how="left")
+        .withColumn("__salt", F.coalesce(F.pmod(row_hash, F.col("__salts").cast("bigint")).cast("int"), F.lit(0)))
+        .withColumn("__matched", F.lit(True))
+        .drop("__salts")
+    )
+    left_t = left.join(hot, on=key, how="left").withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1))
+    )
+    joined = left_t.join(right_t, on=[key, "__salt"], how="left")
+    kept = joined.filter(F.col("__salts").isNull() | F.col("__matched").isNotNull())
+    return kept.drop("__salt", "__salts", "__matched")
+
+
 def join_satellite(
     left: DataFrame,
     right: DataFrame,
@@ -47,7 +118,7 @@ def join_satellite(
     clash = [c for c in r.columns if c != key and c in left.columns]
     if clash:
         raise ValueError(f"columns {clash} exist on both sides; pass a suffix")
-    return left.join(r, on=key, how="left")
+    return left_join_by_key(left, r, key)
 
 
 def join_lookup(
@@ -83,7 +154,7 @@ def join_coalesce(
     r = right.select(
         key, *[F.col(c).alias(f"__r_{c}") if c in shared else F.col(c) for c in right.columns if c != key]
     )
-    joined = left.join(r, on=key, how="left")
+    joined = left_join_by_key(left, r, key)
     for c in shared:
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.col(f"__r_{c}")))
     return joined.drop(*[f"__r_{c}" for c in shared])
