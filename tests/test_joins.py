@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import hot_key_count, join_coalesce, join_lookup, join_satellite, left_join_by_key
+from cohortlab.operators.joins import _hot_keys, hot_key_count, join_coalesce, join_lookup, join_satellite, left_join_by_key
 
 
 def _people(spark):
@@ -39,8 +39,11 @@ def test_salted_left_join_matches_plain_join(spark):
 
 def test_salted_path_deals_hot_rows_over_salts(spark):
     right = _jobs(spark).filter(F.col("primary_key") == 3)
-    salted = left_join_by_key(_people(spark).filter(F.col("primary_key") == 3), right, "primary_key", hot_rows=10)
-    assert salted.count() == 100
+    salts = {r["primary_key"]: r["__salts"] for r in _hot_keys(right, "primary_key", 10).collect()}
+    assert salts == {3: 5}
+    left = _people(spark).filter(F.col("primary_key") == 3)
+    salted = left_join_by_key(left, right, "primary_key", hot_rows=10)
+    assert _bag(salted) == _bag(left.join(right, "primary_key", "left"))
 
 
 def test_join_satellite_removes_repeats_and_keeps_unmatched(spark):
