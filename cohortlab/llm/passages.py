@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.storage import shuffle_partitions
-from cohortlab.llm.words import chunks, runs_of, words_of
+from cohortlab.llm.words import chunks, mix, runs_of, words_of
 
-WINDOW_SCHEMA = "bucket int, doc_id long, windows binary, offsets binary"
+#: Windows and their documents, packed: a document is `least` plus its offset.
+PACKED_SCHEMA = "bucket int, least long, windows binary, offsets binary"
 RESULT_SCHEMA = "doc_id long, n_words long, n_removed long, removed array<struct<first: long, last: long>>, kept string"
 
 
@@ -46,64 +47,74 @@ def later_uses(windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.nd
     return windows, docs, docs > docs[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
 
 
-def window_rows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
-    """Windows by bucket, each with the smallest document of its block; further uses in the block go under bucket < 0."""
+def packed(bucket: np.ndarray, windows: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket."""
+    order = np.lexsort((docs, bucket))
+    bucket, windows, docs = bucket[order], windows[order], docs[order]
+    rows = [(key, int(docs[at.start]), windows[at].tobytes(), planes(docs[at] - docs[at.start])) for key, at in by_key(bucket)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+        ["bucket", "least", "windows", "offsets"],
+    )
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    windows, docs = [], []
+    for batch in batches:
+        for least, data, offsets in zip(*(batch.column(name).to_pylist() for name in ("least", "windows", "offsets"))):
+            windows.append(np.frombuffer(data, np.uint64))
+            docs.append(from_planes(offsets).astype(np.int64) + least)
+    return np.concatenate(windows), np.concatenate(docs)
+
+
+def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def repeated_windows(docs: DataFrame, size: int, parts: int) -> DataFrame:
+    """(doc_id, windows): each document's windows that a smaller document has too."""
+    buckets = 8 * parts
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each window of a block of texts once, with its smallest document; the others are repeated, under bucket < 0."""
         for batch in batches:
             for first, texts in chunks(batch.column(1)):
                 runs = runs_of(words_of(texts), size)
                 ids = batch.column(0).slice(first, len(texts)).to_numpy()
                 windows, owners, repeated = later_uses(runs.hashes, ids[runs.texts()])
-                rows = []
-                order = np.argsort(owners[repeated], kind="stable")
-                again, whose = windows[repeated][order], owners[repeated][order]
-                for doc, part in by_key(whose):
-                    rows.append((-1 - doc % buckets, doc, np.unique(again[part]).tobytes(), None))
+                yield packed(-1 - part_of(owners[repeated], parts), windows[repeated], owners[repeated])
                 new = ~repeated
                 new[1:] &= windows[1:] != windows[:-1]
-                windows, owners = windows[new], owners[new]
-                bucket = (windows % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                windows, owners, least = windows[order], owners[order], int(ids.min())
-                for number, part in by_key(bucket[order]):
-                    rows.append((number, least, windows[part].tobytes(), planes(owners[part] - least)))
-                if rows:
-                    columns = zip([pa.int32(), pa.int64(), pa.binary(), pa.binary()], zip(*rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values, kind) for kind, values in columns], ["bucket", "doc_id", "windows", "offsets"]
-                    )
-
-    return docs.filter("doc_id is not null").mapInArrow(split, WINDOW_SCHEMA)
-
-
-def count_windows(bucket: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, windows): the windows of a bucket that a smaller document has too, by document."""
-    if bucket[0].as_py() < 0:
-        for batch in batches:
-            yield batch.select(["doc_id", "windows"])
-        return
-    windows, docs = [], []
-    for batch in batches:
-        for least, data, offsets in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "windows", "offsets"))):
-            windows.append(np.frombuffer(data, np.uint64))
-            docs.append(from_planes(offsets).astype(np.int64) + least)
-    windows, docs, repeated = later_uses(np.concatenate(windows), np.concatenate(docs))
-    windows, docs = windows[repeated], docs[repeated]
-    order = np.argsort(docs, kind="stable")
-    windows, docs = windows[order], docs[order]
-    parts = [(doc, windows[part].tobytes()) for doc, part in by_key(docs)]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([x[0] for x in parts], pa.int64()), pa.array([x[1] for x in parts], pa.binary())], ["doc_id", "windows"]
-    )
-
-
-def cut(text: str | None, repeated: list[bytes], size: int) -> tuple[int, list[tuple[int, int]], str]:
+                yield packed((windows[new] % np.uint64(buckets)).astype(np.int64), windows[new], owners[new])
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From windows by bucket to repeated windows by part of the documents."""
+        if (bucket := key[0].as_py()) < 0:
+            for batch in batches:
+                yield batch.set_column(0, "bucket", pa.array(np.full(len(batch), -1 - bucket, np.int32)))
+            return
+        windows, owners, repeated = later_uses(*unpacked(batches))
+        yield packed(part_of(owners[repeated], parts), windows[repeated], owners[repeated])
+
+    def gather(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows, owners = unpacked(batches)
+        order = np.argsort(owners, kind="stable")
+        windows, owners = windows[order], owners[order]
+        rows = [(doc, np.unique(windows[at]).tobytes()) for doc, at in by_key(owners)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.binary())], ["doc_id", "windows"]
+        )
+
+    found = docs.filter("doc_id is not null").mapInArrow(split, PACKED_SCHEMA).groupBy("bucket").applyInArrow(count, PACKED_SCHEMA)
+    return found.groupBy("bucket").applyInArrow(gather, "doc_id long, windows binary")
+
+
+def cut(text: str | None, repeated: bytes | None, size: int) -> tuple[int, list[tuple[int, int]], str]:
     """(words, removed intervals with both ends, kept words joined by a space) of one text."""
     words = (text or "").encode().split()
     if not repeated:
         return len(words), [], b" ".join(words).decode()
-    known = np.frombuffer(b"".join(repeated), np.uint64)
+    known = np.frombuffer(repeated, np.uint64)
     runs = runs_of(words_of(next(chunks(pa.array([text], pa.string())))[1]), size).hashes
     starts = np.flatnonzero(np.isin(runs, known))
     change = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + size, minlength=len(words) + 1)
@@ -124,9 +135,7 @@ def remove_passages(
     from others. An empty table gives an empty result. Other columns are not read.
     """
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    rows = window_rows(source, size, 8 * shuffle_partitions(docs.sparkSession))
-    found = rows.groupBy("bucket").applyInArrow(count_windows, "doc_id long, windows binary")
-    repeated = found.groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
+    repeated = repeated_windows(source, size, shuffle_partitions(docs.sparkSession))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
