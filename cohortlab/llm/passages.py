@@ -72,8 +72,12 @@ def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, size: int, parts: int) -> DataFrame:
-    """(doc_id, windows): each document's windows that a smaller document has too."""
-    buckets = 8 * parts
+    """(doc_id, windows): each document's windows that a smaller document has too.
+
+    There are eight times as many buckets of windows as `parts`, and an eighth as many parts of documents, since each
+    bucket gives a row for every part.
+    """
+    buckets, parts = 8 * parts, -(-parts // 8)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each window of a block of texts once, with its smallest document; the others are repeated, under bucket < 0."""
