@@ -25,16 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are linked to their smallest neighbour, first from larger and then from smaller nodes, until nothing changes: the
     number of rounds grows with the logarithm of the longest path. No task gets the neighbours of a node as one group.
     """
-    graph = stored(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "graph")
-    last = None
+    graph = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         both = graph.unionByName(graph.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _hook(both, larger_only=True).distinct()
-        graph = stored(_hook(large, larger_only=False).filter("a != b").distinct(), "graph")
-        now = graph.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 30))).first()
-        if now == last:
-            roots = graph.select(F.col("b").alias("node")).distinct()
+        graph = stored(_hook(_hook(both, larger_only=True), larger_only=False).filter("a != b").distinct(), "graph")
+        ends = graph.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            graph.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        nodes = stored(ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")), "nodes")
+        if nodes.filter("up > 1 or up > 0 and down > 0").isEmpty():  # every node has one smaller neighbour, or is the smallest
             return graph.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                roots.select("node", F.col("node").alias("component"))
+                nodes.filter("up = 0").select("node", F.col("node").alias("component"))
             )
-        last = now

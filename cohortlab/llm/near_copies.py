@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.storage import stored
 from cohortlab.llm.words import Words, chunks, mix, seeded, shingles_of, words_of
+from cohortlab.operators.joins import bounded_broadcast
 
 #: Registers grow by one as minima shrink by this factor; RATE keeps the smallest sets above register 0.
 REGISTER_BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
@@ -153,17 +154,16 @@ def edges_of(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def family_links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect each block's classes as all of the block's links do."""
+    """Links (a, b) from each class to the smallest one, b, that it is connected with in its block."""
 
     def search(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Block(batches, size, percent)
-        rest, found = np.arange(len(block.ids)), []
+        rest, found = np.arange(len(block.ids)), []  # in ascending order of ids
         while len(rest):
-            reached, rest = [rest[0]], rest[1:]
+            first, reached, rest = rest[0], [rest[0]], rest[1:]
             while reached and len(rest):
-                one = reached.pop()
-                linked = block.linked(one, rest)
-                found += [(int(block.ids[one]), int(block.ids[i])) for i in linked]
+                linked = block.linked(reached.pop(), rest)
+                found += [(int(block.ids[i]), int(block.ids[first])) for i in linked]
                 reached += linked.tolist()
                 rest = rest[~np.isin(rest, linked)]
         yield edges_of(found)
@@ -204,6 +204,13 @@ def outsider_links(members: DataFrame, components: DataFrame, size: int, percent
     return tasks.groupBy("family", "block").applyInArrow(search, "a long, b long")
 
 
+def star_components(links: DataFrame) -> DataFrame:
+    """(node, component) of links that lead to each component's smallest class already."""
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
+
+
 def near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -217,8 +224,11 @@ def near_copies(
     """
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     signed = stored(signatures(source, size, percent), "signatures")
-    classes = signed.groupBy("set_id").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"))
-    keys = signed.select("set_id", F.explode("bands").alias("band")).distinct()
+    classes = signed.groupBy("set_id").agg(
+        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")
+    )
+    classes = stored(classes, "classes")
+    keys = classes.select("set_id", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.min("set_id").alias("b"), F.count("*").alias("classes")).filter("classes > 1")
     families = connected_components(keys.join(shared, "band").select(F.col("set_id").alias("a"), "b"))
 
@@ -229,17 +239,24 @@ def near_copies(
     blocks = members.groupBy("family").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    texts = source.join(members.join(blocks, "family"), F.col("doc_id").eqNullSafe(F.col("least"))).select("family", "set_id", "text", "blocks")
+    members = stored(members.join(blocks, "family").select("least", "family", "set_id", "blocks"), "members")
+    texts = source.join(bounded_broadcast(members), F.col("doc_id").eqNullSafe(F.col("least"))).select("family", "set_id", "text", "blocks")
     texts = stored(texts, "texts")
     deals = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     dealt = texts.withColumn("deal", F.explode(deals)).select(
         "family", "set_id", "text", F.struct("deal", F.pmod(F.xxhash64("set_id", "deal"), "blocks").alias("part")).alias("block")
     )
     links = stored(family_links(dealt, size, percent), "links")
-    components = connected_components(links)
-    more = outsider_links(texts.filter("blocks > 1"), components, size, percent)
-    if more is not None:
-        components = connected_components(links.unionByName(more))
+    split = members.filter("blocks > 1").select("set_id")
+    if split.isEmpty():
+        components = star_components(links)
+    else:  # several blocks have parts of the same components
+        inside = links.join(split, links["a"] == split["set_id"], "left_semi")
+        components = connected_components(inside)
+        more = outsider_links(texts.filter("blocks > 1"), components, size, percent)
+        if more is not None:
+            components = connected_components(inside.unionByName(more))
+        components = components.unionByName(star_components(links.join(split, links["a"] == split["set_id"], "left_anti")))
 
     grouped = classes.join(components, classes["set_id"] == components["node"])
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
