@@ -1,12 +1,9 @@
 """Distributed statistics: exact quantiles, modes and medians per group.
 
-Exact quantiles use order statistics rather than an aggregate that holds a
-group's values in one task: rows are range-partitioned on (group, value) so
-that a large group is spread over many tasks, each task counts its rows per
-group, and the small table of (task, group) counts gives every row its exact
-position within its group. A row number breaks ties in the range order, so
-one value held by many rows is spread over tasks too. Only the rows at the wanted positions are kept,
-then interpolated. Memory per task stays bounded whatever the group sizes.
+Exact quantiles bracket each wanted position with two approximate percentiles,
+count the rows below the bracket, and rank only the distinct values inside it.
+The result does not depend on how rows are spread over tasks or on which steps
+Spark runs twice, and no task holds a group's rows.
 """
 
 from __future__ import annotations
@@ -16,12 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "__pid"
-_IDX = "__idx"
-
-
-def _group_cols(group_cols: Sequence[str]) -> list[str]:
-    return list(group_cols)
+# Approximate percentiles are off by at most 1 / ACCURACY of a group's rows.
+ACCURACY = 5000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,79 +37,62 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return out.drop(*[f"__r_{c}" for c in on])
 
 
-def range_ordered(df: DataFrame, order_cols: Sequence[str], num_partitions: int) -> DataFrame:
-    """Rows range-partitioned and sorted on ``order_cols``, with their task
-    number (``__pid``) and a position that grows within each task (``__idx``).
-
-    A row number taken from the input breaks ties, so a value shared by a
-    large share of the rows (or many copies of one row) is spread over
-    several tasks instead of filling one."""
-    keyed = df.withColumn("__tie", F.monotonically_increasing_id())
-    cols = [*order_cols, "__tie"]
-    ordered = keyed.repartitionByRange(num_partitions, *cols).sortWithinPartitions(*cols)
-    return ordered.drop("__tie").withColumn(_PID, F.spark_partition_id()).withColumn(
-        _IDX, F.monotonically_increasing_id()
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Quantiles with linear interpolation between order statistics (the
     usual type-7 definition) of the non-NULL values, per group.
 
     Returns one row per group that has values, with the group columns, ``n``
     and one column ``q_<i>`` per requested probability, in order."""
-    groups = _group_cols(group_cols)
+    groups = list(group_cols)
     vals = df.select(*groups, F.col(value_col).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = range_ordered(vals, [*groups, "__v"], parts)
-    # Per (task, group): first index and row count; a table of at most
-    # tasks + groups rows.
-    blocks = ordered.groupBy(_PID, *groups).agg(
-        F.min(_IDX).alias("__first"), F.count(F.lit(1)).alias("__cnt")
-    )
-    w_before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*groups)
-    blocks = blocks.select(
-        _PID,
-        *groups,
-        "__first",
-        F.coalesce(F.sum("__cnt").over(w_before), F.lit(0)).alias("__offset"),
-        F.sum("__cnt").over(w_all).alias("n"),
+    # The margin also covers the step from one order statistic to the next.
+    margin = 3 / ACCURACY
+    bounds = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+    brackets = vals.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("__v", [float(b) for b in bounds], ACCURACY).alias("__b"),
+        F.min("__v").alias("__min"),
+        F.max("__v").alias("__max"),
     )
-    # Positions wanted per group: floor and ceil of (n - 1) p.
-    wanted = []
-    for i, p in enumerate(probs):
-        h = (F.col("n") - 1) * F.lit(float(p))
-        wanted.append(F.struct(F.lit(i).alias("i"), F.floor(h).alias("lo"), F.ceil(h).alias("hi"), (h - F.floor(h)).alias("frac")))
-    positions = blocks.withColumn("__w", F.explode(F.array(*wanted))).select(
-        _PID, *groups, "__first", "__offset", "n", "__w.*"
+    # Small groups have no room for a margin in ranks: their bracket is the whole range.
+    whole = F.col("n") < 4 * ACCURACY
+    spans = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.when(whole | F.lit(bounds[2 * i] == 0.0), F.col("__min")).otherwise(F.col("__b")[2 * i]).alias("lo"),
+            F.when(whole | F.lit(bounds[2 * i + 1] == 1.0), F.col("__max")).otherwise(F.col("__b")[2 * i + 1]).alias("hi"),
+            ((F.col("n") - 1) * F.lit(float(p))).alias("at"),
+        )
+        for i, p in enumerate(probs)
+    ]
+    brackets = brackets.select(*groups, "n", F.array(*spans).alias("__spans"))
+    placed = join_null_safe(vals, brackets, groups).select(*groups, "n", "__v", F.explode("__spans").alias("__s"))
+    # Rows below a bracket are only counted: they share the value NULL.
+    counts = (
+        placed.filter(F.col("__v") <= F.col("__s.hi"))
+        .select(*groups, "n", "__s.i", "__s.at", F.when(F.col("__v") >= F.col("__s.lo"), F.col("__v")).alias("__v"))
+        .groupBy(*groups, "n", "i", "at", "__v")
+        .agg(F.count(F.lit(1)).alias("__rows"))
     )
-    pos_rows = join_null_safe(
-        ordered, blocks.select(_PID, *groups, "__first", "__offset", "n"), [_PID, *groups]
-    )
-    pos_rows = pos_rows.withColumn("__pos", F.col("__offset") + F.col(_IDX) - F.col("__first"))
-    # Keep only rows at a wanted position (lo or hi of some probability).
-    targets = positions.select(*groups, "i", "lo", "hi", "frac").distinct()
-    lo_hits = join_null_safe(
-        pos_rows, targets.select(*groups, "i", F.col("lo").alias("__pos"), "frac"), [*groups, "__pos"]
-    ).select(*groups, "i", "frac", F.col("__v").alias("__vlo"))
-    hi_hits = join_null_safe(
-        pos_rows, targets.select(*groups, "i", F.col("hi").alias("__pos")), [*groups, "__pos"]
-    ).select(*groups, "i", F.col("__v").alias("__vhi"))
-    merged = join_null_safe(lo_hits, hi_hits, [*groups, "i"]).withColumn(
-        "__q", F.col("__vlo") + F.col("frac") * (F.col("__vhi") - F.col("__vlo"))
+    upto = Window.partitionBy(*groups, "i").orderBy(F.asc_nulls_first("__v"))
+    ranked = counts.withColumn("__end", F.sum("__rows").over(upto))
+
+    def value_at(position):
+        """The value whose rows cover a position, counted from 0."""
+        return F.min(F.when(F.col("__end") > position, F.col("__v")))
+
+    found = ranked.groupBy(*groups, "n", "i", "at").agg(
+        value_at(F.floor("at")).alias("__lo"), value_at(F.ceil("at")).alias("__hi")
     )
-    sizes = blocks.groupBy(*groups).agg(F.max("n").alias("n"))
-    pivoted = merged.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("i") == i, F.col("__q"))).alias(f"q_{i}") for i in range(len(probs))]
+    value = F.col("__lo") + (F.col("at") - F.floor("at")) * (F.col("__hi") - F.col("__lo"))
+    return found.groupBy(*groups, "n").agg(
+        *[F.max(F.when(F.col("i") == i, value)).alias(f"q_{i}") for i in range(len(probs))]
     )
-    return join_null_safe(sizes, pivoted, groups)
 
 
 def exact_median(df: DataFrame, value_col: str, group_cols: Sequence[str] = ()) -> DataFrame:

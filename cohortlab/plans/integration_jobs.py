@@ -12,6 +12,7 @@ from cohortlab.functions.codes import coerce_numeric as coerce_numeric_expr
 from cohortlab.functions.codes import map_labels_from_table
 from cohortlab.operators import contracts
 from cohortlab.operators.columns import header_plan
+from cohortlab.operators.columns import normalize_headers as rename_headers
 from cohortlab.operators.joins import join_membership_flag
 from cohortlab.operators.integrate import (
     integrate_coalesced as build_coalesced,
@@ -21,7 +22,7 @@ from cohortlab.operators.integrate import (
 )
 from cohortlab.plans.common import census_tables
 from cohortlab.sources.schemas import PERSON_TABLES, SATELLITE_TABLES
-from cohortlab.sources.tables import job_dir, read_table, write_snapshot
+from cohortlab.sources.tables import job_dir, read_table, stored_columns, write_snapshot
 
 log = logging.getLogger("cohortlab.integration")
 
@@ -31,13 +32,13 @@ REQUIRED_PERSON_COLUMNS = ["primary_key", "Insee_code", "activity_type", "Occupa
 def check_schema_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learn and test person tables must agree on columns and types, learn
     having exactly one extra column, the label."""
-    t = census_tables(spark, base_dir)
-    return contracts.schema_parity(spark, t["learn_people"], t["test_people"])
+    learn, test = (stored_columns(spark, base_dir, name) for name in PERSON_TABLES)
+    return contracts.schema_parity(spark, learn, test)
 
 
 def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which required columns each person table lacks."""
-    t = census_tables(spark, base_dir)
+    t = {name: stored_columns(spark, base_dir, name) for name in PERSON_TABLES}
     required = {
         "learn_people": REQUIRED_PERSON_COLUMNS + ["target"],
         "test_people": REQUIRED_PERSON_COLUMNS,
@@ -80,10 +81,9 @@ def integrate_full(spark: SparkSession, base_dir: str, strict: bool = True) -> D
     reported through ``logs``. Each split is written as Parquet (a rerun
     replaces earlier output), read back and compared with the built rows.
     The returned table is the stored one."""
-    t = census_tables(spark, base_dir)
-    parity = contracts.schema_parity(spark, t["learn_people"], t["test_people"])
     if strict:
-        contracts.require(parity, "ok", "schema parity")
+        contracts.require(check_schema_parity(spark, base_dir), "ok", "schema parity")
+    t = census_tables(spark, base_dir)
     stored = []
     for split in ("learn", "test"):
         wide = build_full(t, (split,))
@@ -114,7 +114,7 @@ def integrate_compact(spark: SparkSession, base_dir: str, strict: bool = True) -
     if strict:
         if "sport_member" not in compact.columns:
             raise contracts.ContractError("sport_member is missing")
-        if "target" not in t["learn_people"].columns:
+        if "target" not in stored_columns(spark, base_dir, "learn_people").columns:
             raise contracts.ContractError("target is missing from learn")
     stored = []
     for split in ("learn", "test"):
@@ -146,8 +146,11 @@ def sport_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lookup headers shortened to their first word, with clash flags."""
-    cols = read_table(spark, base_dir, "sport_codes").columns
+    """Lookup headers shortened to their first word, with clash flags; a table
+    with a clash is rejected."""
+    codes = stored_columns(spark, base_dir, "sport_codes")
+    cols = codes.columns
+    rename_headers(codes)
     return spark.createDataFrame(header_plan(cols), "original string, normalized string, clash boolean")
 
 

@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from cohortlab.functions.hashing import seeded_uniform
 from cohortlab.operators import features as ft
@@ -282,18 +283,39 @@ def compact_ordinal_recipe(settings) -> Recipe:
     return tabular_recipe(COMPACT_NUMERIC, COMPACT_CATEGORICAL, settings, False, _compact_fills())
 
 
+# Rows per partition of tree training: fewer give tasks that cost more to
+# start than to run.
+FIT_PARTITION_ROWS = 10_000
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread fit rows over at least as many partitions as there are shuffle
-    partitions: tree training makes many passes over its input, and small
-    inputs coalesced into one partition would train on one core."""
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n)
+    """Deal fit rows over partitions by their number: tree training makes many
+    passes over its input, each with one task per partition."""
+    return df.repartition(max(1, -(-df.count() // FIT_PARTITION_ROWS)))
+
+
+def feature_stages(recipe: Recipe) -> Pipeline:
+    """The recipe without its model."""
+    return Pipeline(stages=recipe.pipeline.getStages()[:-1])
+
+
+def fit_rows(prepared: DataFrame) -> DataFrame:
+    """The columns a model is fitted on, dealt for tree training."""
+    return spread(prepared.select(KEY, LABEL, FEATURES, "__early_stop"))
 
 
 def fit(recipe: Recipe, train: DataFrame) -> PipelineModel:
-    """Fit a recipe; boosted models get their early-stopping hold-out flag."""
-    return recipe.pipeline.fit(spread(with_early_stop_flag(train)))
+    """Fit a recipe: the feature stages, then the model on the prepared and
+    held rows. Boosted models get their early-stopping hold-out flag."""
+    flagged = with_early_stop_flag(train).persist(StorageLevel.MEMORY_AND_DISK)
+    prepare = feature_stages(recipe).fit(flagged)
+    rows = fit_rows(prepare.transform(flagged)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = recipe.pipeline.getStages()[-1].fit(rows)
+    finally:
+        rows.unpersist()
+        flagged.unpersist()
+    return PipelineModel([*prepare.stages, model])
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:

@@ -33,7 +33,11 @@ RecipeBuilder = Callable[[DataFrame], rc.Recipe]
 
 def r2_of(model, rows: DataFrame) -> float:
     """R² of a fitted recipe on labelled rows."""
-    scored = rc.predict(model, rows, keep=(rc.KEY, rc.LABEL))
+    return r2_of_scores(rc.predict(model, rows, keep=(rc.KEY, rc.LABEL)))
+
+
+def r2_of_scores(scored: DataFrame) -> float:
+    """R² of rows with label and prediction."""
     m = dg.regression_metrics(scored, rc.LABEL, rc.PREDICTION).first()
     return float(m["r2"]) if m and m["r2"] is not None else float("nan")
 
@@ -88,6 +92,29 @@ def boosting(base: rc.BoostingSettings, setting: dict) -> rc.BoostingSettings:
     return replace(base, **setting)
 
 
+def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int) -> list[tuple[DataFrame, DataFrame]]:
+    """Per fold, the prepared features of the rows outside and inside it, held
+    for many fits. Everything before the model is learned outside the fold."""
+    data = with_folds(rows, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def one(f: int) -> tuple[DataFrame, DataFrame]:
+        train = data.filter(F.col("fold") != f).drop("fold")
+        test = data.filter(F.col("fold") == f).drop("fold")
+        prepare = rc.feature_stages(build(train)).fit(train)
+        parts = []
+        for part in (train, test):
+            features = rc.fit_rows(prepare.transform(rc.with_early_stop_flag(part))).persist(StorageLevel.MEMORY_AND_DISK)
+            features.count()
+            parts.append(features)
+        return parts[0], parts[1]
+
+    try:
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            return list(pool.map(one, range(k)))
+    finally:
+        data.unpersist()
+
+
 def score_settings(
     make: Callable[[dict], RecipeBuilder],
     settings: Sequence[dict],
@@ -96,26 +123,26 @@ def score_settings(
     seed: int = 42,
     parallelism: int = 4,
 ) -> list[float]:
-    """Mean k-fold R² of each setting on ``rows`` (fits run concurrently)."""
-    data = with_folds(rows, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    """Mean k-fold R² of each setting on ``rows`` (fits run concurrently).
 
-    def one(args):
+    The settings differ in the model only: features are prepared once per
+    fold, and each setting fits its model on them."""
+    folds = prepared_folds(make(settings[0]), rows, k, seed)
+    models = [make(s)(rows).pipeline.getStages()[-1] for s in settings]
+
+    def one(args) -> float:
         i, f = args
-        train = data.filter(F.col("fold") != f).drop("fold")
-        test = data.filter(F.col("fold") == f).drop("fold")
-        return i, fit_and_score(make(settings[i]), train, test, train_score=False)[1]
+        train, test = folds[f]
+        return r2_of_scores(models[i].fit(train).transform(test))
 
     try:
         jobs = [(i, f) for i in range(len(settings)) for f in range(k)]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results = list(pool.map(one, jobs))
     finally:
-        data.unpersist()
-    scores = []
-    for i in range(len(settings)):
-        vals = [r for j, r in results if j == i]
-        scores.append(sum(vals) / len(vals))
-    return scores
+        for part in itertools.chain.from_iterable(folds):
+            part.unpersist()
+    return [sum(results[i * k : (i + 1) * k]) / k for i in range(len(settings))]
 
 
 def search_random(

@@ -41,6 +41,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return nan_to_null(df)
 
 
+def stored_columns(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types that its files have, for checks of
+    the delivery itself."""
+    return spark.read.parquet(table_path(base_dir, name))
+
+
 def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame | None:
     """Read an optional table; a missing file gives None, other errors raise."""
     try:

@@ -6,13 +6,14 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.hashing import seeded_hash
 from cohortlab.operators import diagnostics as dg
 from cohortlab.operators.features import feature_roles
 from cohortlab.operators.sampling import fold_ids, hash_rank, row_positions, split_roles
-from cohortlab.operators.stats import exact_quantiles, group_modes, range_ordered
+from cohortlab.operators.stats import exact_quantiles, group_modes
 from cohortlab.plans.feature_jobs import base_name
 
 
@@ -64,7 +65,7 @@ def test_exact_quantiles_with_one_value_held_by_half_the_rows(spark):
     rng = np.random.default_rng(1)
     rows = [("a", 5.0)] * 600 + [("a", float(v)) for v in rng.normal(size=600)] + [("b", 5.0)] * 7
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
-    got = {r.g: (r.n, r.q_0, r.q_1, r.q_2) for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"], num_partitions=8).collect()}
+    got = {r.g: (r.n, r.q_0, r.q_1, r.q_2) for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["g"]).collect()}
     for g in ("a", "b"):
         vals = np.array([v for gg, v in rows if gg == g])
         n, *qs = got[g]
@@ -73,10 +74,21 @@ def test_exact_quantiles_with_one_value_held_by_half_the_rows(spark):
             assert abs(q - np.quantile(vals, p)) < 1e-12
 
 
-def test_range_order_spreads_a_repeated_value(spark):
-    df = spark.createDataFrame([(5.0,)] * 800 + [(float(i),) for i in range(200)], "v double").repartition(4)
-    sizes = [r["count"] for r in range_ordered(df, ["v"], 8).groupBy("__pid").count().collect()]
-    assert sum(sizes) == 1000 and max(sizes) < 400
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_exact_quantiles_of_a_million_rows_do_not_depend_on_the_plan(spark, reuse):
+    """A third of the rows share one value; the rest are nearly all distinct."""
+    df = spark.range(0, 1_000_000, 1, 7).select(
+        F.when(F.col("id") % 3 == 0, 0.25).otherwise(F.pmod(F.xxhash64("id"), F.lit(10_000_019)) / 1e7).alias("v")
+    )
+    probs = [0.0, 0.05, 0.31, 0.5, 0.95, 0.99, 1.0]
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        n, *found = exact_quantiles(df, "v", probs).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert n == 1_000_000
+    assert np.allclose(found, np.quantile(df.toPandas()["v"], probs), rtol=0, atol=1e-12)
 
 
 def test_outlier_bands_on_four_errors(spark):
