@@ -69,7 +69,7 @@ class _ModelImputerParams(Params):
             categoricalPredictors=[],
             departmentFrom="Insee_code",
             minDonors=100,
-            numTrees=10,
+            numTrees=20,
             maxDepth=8,
             maxBins=64,
             seed=42,
