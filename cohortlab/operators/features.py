@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -208,6 +208,32 @@ class StatisticImputerModel(Model, DefaultParamsReadable, DefaultParamsWritable)
         return df.withColumns(out) if out else df
 
 
+class OrdinalEncoder(Estimator):
+    """Codes 0, 1, ... of each column's values in text order; values not seen
+    in the fit and missing ones get -1. The codes are plain numbers, without
+    the metadata that would make trees treat them as unordered."""
+
+    inputCols = _list_param("inputCols", "columns to code")
+    outputCols = _list_param("outputCols", "columns of the codes")
+
+    @keyword_only
+    def __init__(self, inputCols=(), outputCols=()):
+        super().__init__()
+        self._set(inputCols=list(inputCols), outputCols=list(outputCols))
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        outputs = self.getOrDefault(self.outputCols)
+        places = [f"{c}__place" for c in outputs]
+        indexer = StringIndexer(
+            inputCols=self.getOrDefault(self.inputCols), outputCols=places, stringOrderType="alphabetAsc", handleInvalid="keep"
+        ).fit(df)
+        codes = ", ".join(
+            f"IF(`{place}` < {len(labels)}, `{place}`, -1D) AS `{out}`"
+            for place, out, labels in zip(places, outputs, indexer.labelsArray)
+        )
+        return PipelineModel([indexer, SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__")])
+
+
 def constant_fill(df: DataFrame, number: float = -1, text: str = "n/a", exclude: Sequence[str] = ()) -> DataFrame:
     """NULL (and NaN) numeric cells become ``number`` and text cells ``text``,
     except in the excluded columns; types are kept."""

@@ -78,12 +78,18 @@ def integrate_full(spark: SparkSession, base_dir: str, strict: bool = True) -> D
 
     Validation: learn and test person columns must agree beyond the label
     (raises), repeated keys within a split and keys in both splits are
-    reported through ``logs``. Each split is written as Parquet (a rerun
+    logged as warnings. Each split is written as Parquet (a rerun
     replaces earlier output), read back and compared with the built rows.
     The returned table is the stored one."""
     if strict:
         contracts.require(check_schema_parity(spark, base_dir), "ok", "schema parity")
     t = census_tables(spark, base_dir)
+    if strict:
+        people = contracts.unique_key_reports({name: t[name] for name in PERSON_TABLES})
+        for row in people.filter("repeated_keys > 0").collect():
+            log.warning("%s: %d keys have several rows", row["table_name"], row["repeated_keys"])
+        if leaked := check_key_leakage(spark, base_dir).count():
+            log.warning("%d keys are in both learn and test", leaked)
     stored = []
     for split in ("learn", "test"):
         wide = build_full(t, (split,))
@@ -94,16 +100,6 @@ def integrate_full(spark: SparkSession, base_dir: str, strict: bool = True) -> D
     return stored[0].unionByName(stored[1])
 
 
-def integration_report(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The validation reports that accompany ``integrate_full``."""
-    return {
-        "schema_parity": check_schema_parity(spark, base_dir),
-        "unique_key": check_unique_key(spark, base_dir),
-        "key_leakage": check_key_leakage(spark, base_dir),
-        "row_count": check_row_count(spark, base_dir),
-    }
-
-
 def integrate_compact(spark: SparkSession, base_dir: str, strict: bool = True) -> DataFrame:
     """Build and store the narrow per-person feature table of both splits.
 

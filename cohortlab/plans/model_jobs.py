@@ -2,9 +2,9 @@
 
 Labelled rows are split into train and validation by the seeded hash order
 of their keys; every learning stage is fitted on train rows only, and
-validation rows are scored once at the end. Fitted models are saved under
-the shared folder so scoring jobs (batch or streaming) load them without the
-training data.
+validation rows are scored once at the end. Fitted models and the reports on
+them are saved under the shared folder, apart for each input folder, so
+scoring jobs (batch or streaming) load them without the training data.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import diagnostics as dg
 from cohortlab.operators.sampling import exact_sample_keys, split_roles
+from cohortlab.operators.stats import exact_quantiles
 from cohortlab.plans import explain, recipes as rc, tuning
 from cohortlab.plans.common import compact_table, learn_people, wide_table
+from cohortlab.plans.diagnostic_jobs import FEATURES, residuals_of
 from cohortlab.plans.sampling_jobs import SAMPLE_SEED, SAMPLE_SIZE, VALIDATION_SEED
-from cohortlab.sources.tables import job_dir, path_exists, write_predictions_csv, write_snapshot
+from cohortlab.sources.tables import input_dir, path_exists, write_predictions_csv, write_snapshot
 
 log = logging.getLogger("cohortlab.models")
 
@@ -33,7 +35,7 @@ MAIN_SPACE = {
     "min_samples_leaf": [5, 10, 20, 50],
     "l2": [0, 0.1, 1, 2, 10],
 }
-# Search space of the compact recipe (leaves stay at the default of 31).
+# Search space of the compact recipe (depth alone bounds the trees).
 COMPACT_SPACE = {
     "max_iter": [300, 500],
     "learning_rate": [0.03, 0.05],
@@ -45,15 +47,14 @@ COMPACT_SPACE = {
 ADVANCED = rc.BoostingSettings(max_iter=300, learning_rate=0.05, max_leaves=15, min_samples_leaf=5, l2=0.5)
 # Boosted trees of the compact feature jobs.
 COMPACT_BOOSTING = rc.BoostingSettings(max_iter=300, learning_rate=0.05, max_leaves=15, min_samples_leaf=5)
-COMPACT_SEARCH_BASE = rc.BoostingSettings(max_leaves=31)
+COMPACT_SEARCH_BASE = rc.BoostingSettings(max_leaves=None)
 FOREST = rc.ForestSettings(num_trees=100, max_depth=20, min_samples_leaf=5)
 OVERFIT_GAP = 0.1
 
-# Search budgets: the halving search scores ``HALVING_CANDIDATES`` settings
-# with ``SEARCH_FOLDS``-fold R² on ``HALVING_MIN_ROWS`` rows, then keeps the
-# better half on twice the rows until one is left.
+# Search budgets: the halving search scores this many settings with
+# ``SEARCH_FOLDS``-fold R² and keeps the better half on twice the rows; its
+# last round uses all of them.
 HALVING_CANDIDATES = 4
-HALVING_MIN_ROWS = 2000
 SEARCH_FOLDS = 2
 PARALLEL_FITS = 8
 
@@ -97,8 +98,18 @@ def holdout_report(model: PipelineModel, train: DataFrame, validation: DataFrame
     return report
 
 
-def _save(model: PipelineModel, spark: SparkSession, name: str) -> str:
-    path = job_dir(spark, "models", name)
+def model_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where the model ``name`` of an input folder is saved."""
+    return input_dir(spark, base_dir, "models", name)
+
+
+def save_report(report: DataFrame, spark: SparkSession, base_dir: str, model: str, name: str) -> DataFrame:
+    """Store a report on a model under ``reports/<model>/<name>``."""
+    return write_snapshot(report, input_dir(spark, base_dir, "reports", model, name))
+
+
+def _save(model: PipelineModel, spark: SparkSession, base_dir: str, name: str) -> str:
+    path = model_path(spark, base_dir, name)
     model.write().overwrite().save(path)
     return path
 
@@ -107,17 +118,21 @@ def _main_builder(settings: rc.BoostingSettings):
     return lambda rows: rc.main_recipe(rows, settings)
 
 
-def _halving_search(train: DataFrame, seed: int = 42) -> list[dict]:
+def _applied(base: rc.BoostingSettings):
+    return lambda setting: tuning.boosting(base, setting).applied()
+
+
+def _halving_search(train: DataFrame, candidates: int = HALVING_CANDIDATES, seed: int = 42) -> list[dict]:
     return tuning.search_halving(
         lambda s: _main_builder(tuning.boosting(rc.BoostingSettings(), s)),
         MAIN_SPACE,
         train,
-        n_candidates=HALVING_CANDIDATES,
+        n_candidates=candidates,
         factor=2,
-        min_resources=HALVING_MIN_ROWS,
         k=SEARCH_FOLDS,
         seed=seed,
         parallelism=PARALLEL_FITS,
+        applied=_applied(rc.BoostingSettings()),
     )
 
 
@@ -149,16 +164,31 @@ def train_main_model(spark: SparkSession, base_dir: str) -> DataFrame:
     refitted on all labelled rows and saved for scoring."""
     model, validation = fit_main(
         wide_learn(spark, base_dir),
-        train_path=job_dir(spark, "models", "main_train"),
-        full_path=job_dir(spark, "models", "main"),
+        train_path=model_path(spark, base_dir, "main_train"),
+        full_path=model_path(spark, base_dir, "main"),
     )
+    save_report(_residuals(model, validation), spark, base_dir, "main", "residuals")
     return validation_output(model, validation)
 
 
-def search_halving(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The successive-halving trial table of the main recipe on train rows."""
+def _residuals(model: PipelineModel, validation: DataFrame) -> DataFrame:
+    scored = rc.predict(model, validation, keep=(rc.KEY, rc.LABEL, *FEATURES))
+    return residuals_of(scored.withColumnRenamed(rc.PREDICTION, "predicted"))
+
+
+def residuals_of_main_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Errors, features and outlier band of every validation row under the
+    tuned main model, which is trained first when it was not saved."""
+    model = load_or_train(spark, base_dir, "main_train", train_main_model)
+    _, validation = split_rows(wide_learn(spark, base_dir))
+    return _residuals(model, validation)
+
+
+def search_halving(spark: SparkSession, base_dir: str, candidates: int = HALVING_CANDIDATES) -> DataFrame:
+    """The successive-halving trial table of the main recipe on train rows,
+    for a number of drawn settings."""
     train, _ = split_rows(wide_learn(spark, base_dir))
-    trials = _halving_search(train)
+    trials = _halving_search(train, candidates)
     rows = [
         (t["round"], t["rows"], s.get("max_iter"), s.get("learning_rate"), s.get("max_leaves"), s.get("max_depth"),
          s.get("min_samples_leaf"), float(s.get("l2")), float(t["score"]), bool(t["kept"]))
@@ -182,7 +212,7 @@ def train_advanced_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     model saved."""
     train, validation = split_rows(wide_learn(spark, base_dir))
     model = rc.fit(_advanced_builder(train), train)
-    _save(model, spark, "advanced_train")
+    _save(model, spark, base_dir, "advanced_train")
     holdout_report(model, train, validation, "advanced imputation")
     return validation_output(model, validation)
 
@@ -202,21 +232,13 @@ def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(points, "fraction double, train_r2 double, cv_r2 double")
 
 
-def _main_train_model(spark: SparkSession, train: DataFrame) -> PipelineModel:
-    """The main recipe fitted on train rows: the one saved by the training
-    job when present, else a fit with the recipe's default settings."""
-    path = job_dir(spark, "models", "main_train")
-    if path_exists(spark, path):
-        return PipelineModel.load(path)
-    return rc.fit(rc.main_recipe(train, rc.BoostingSettings()), train)
-
-
 def permutation_importance(spark: SparkSession, base_dir: str, repeats: int = 10) -> DataFrame:
-    """Mean and spread of the drop in validation R² when each raw input
-    column is shuffled, ten times per column."""
+    """Mean and spread of the main model's drop in validation R² when each raw
+    input column is shuffled, ten times per column."""
+    model = load_or_train(spark, base_dir, "main_train", train_main_model)
     rows = wide_learn(spark, base_dir)
-    train, validation = split_rows(rows)
-    model = _main_train_model(spark, train)
+    _, validation = split_rows(rows)
+    validation = write_snapshot(validation, input_dir(spark, base_dir, "snapshots", "validation"))
     inputs = [c for c in rows.columns if c not in (rc.KEY, rc.LABEL)]
     return explain.permutation_importance(model, validation, inputs, repeats=repeats)
 
@@ -238,11 +260,12 @@ def _people_learn(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_forest_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """A 100-tree forest on the person table alone with one-hot categories;
-    validation predictions returned, grouped importances logged, model saved."""
+    validation predictions returned, model and grouped importances saved."""
     train, validation = split_rows(_people_learn(spark, base_dir))
     recipe = rc.forest_baseline_recipe(train, FOREST)
     model = rc.fit(recipe, train)
-    _save(model, spark, "forest_baseline")
+    _save(model, spark, base_dir, "forest_baseline")
+    save_report(explain.grouped_importance(spark, model, recipe), spark, base_dir, "forest_baseline", "importance")
     holdout_report(model, train, validation, "forest baseline")
     return validation_output(model, validation)
 
@@ -257,10 +280,12 @@ def grouped_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_forest_full(spark: SparkSession, base_dir: str) -> DataFrame:
     """A 100-tree forest on the wide table with structural fills, -1 and n/a
-    fills, scaling and one-hot codes."""
+    fills, scaling and one-hot codes; model and grouped importances saved."""
     train, validation = split_rows(wide_learn(spark, base_dir))
-    model = rc.fit(rc.forest_full_recipe(train, FOREST), train)
-    _save(model, spark, "forest_full")
+    recipe = rc.forest_full_recipe(train, FOREST)
+    model = rc.fit(recipe, train)
+    _save(model, spark, base_dir, "forest_full")
+    save_report(explain.grouped_importance(spark, model, recipe), spark, base_dir, "forest_full", "importance")
     holdout_report(model, train, validation, "forest full")
     return validation_output(model, validation)
 
@@ -290,6 +315,7 @@ def _compact_search(rows: DataFrame) -> list[tuple[dict, float, bool]]:
         k=3,
         seed=42,
         parallelism=PARALLEL_FITS,
+        applied=_applied(COMPACT_SEARCH_BASE),
     )
 
 
@@ -316,13 +342,14 @@ def search_random(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_compact_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact recipe tuned by random search on an exact sample of train
-    rows, refitted on all train rows and saved."""
+    rows, refitted on all train rows; model and trial table saved."""
     train, validation = split_rows(compact_learn(spark, base_dir))
     trials = _compact_search(_sample(train))
     best = next(s for s, _, b in trials if b)
     log.info("compact recipe settings: %s", best)
+    save_report(_trial_table(spark, trials), spark, base_dir, "compact", "trials")
     model = rc.fit(rc.compact_recipe(tuning.boosting(COMPACT_SEARCH_BASE, best)), train)
-    _save(model, spark, "compact")
+    _save(model, spark, base_dir, "compact")
     holdout_report(model, train, validation, "compact")
     return validation_output(model, validation)
 
@@ -331,14 +358,16 @@ GRID_BOOSTING = {"max_iter": [100], "learning_rate": [0.05, 0.1], "max_depth": [
 GRID_FOREST = {"num_trees": [50], "max_depth": [10, 20]}
 
 
-def search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exhaustive 5-fold grid search over a boosting and a forest grid on
-    compact features with ordinal codes."""
+def search_grid(
+    spark: SparkSession, base_dir: str, boosting_grid: dict = GRID_BOOSTING, forest_grid: dict = GRID_FOREST
+) -> DataFrame:
+    """Exhaustive 5-fold search over a grid of boosting settings and one of
+    forest settings on compact features with ordinal codes."""
     train, _ = split_rows(compact_learn(spark, base_dir))
     out = []
     grids = (
-        ("boosting", GRID_BOOSTING, lambda s: rc.BoostingSettings(max_leaves=None, **s)),
-        ("forest", GRID_FOREST, lambda s: rc.ForestSettings(min_samples_leaf=5, **s)),
+        ("boosting", boosting_grid, lambda s: rc.BoostingSettings(**{"max_leaves": None, **s})),
+        ("forest", forest_grid, lambda s: rc.ForestSettings(**s)),
     )
     for family, grid, make_settings in grids:
         trials = tuning.search_grid(
@@ -350,8 +379,9 @@ def search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_or_train(spark: SparkSession, base_dir: str, name: str, train_job) -> PipelineModel:
-    """The saved model ``name``; trains it with ``train_job`` first when absent."""
-    path = job_dir(spark, "models", name)
+    """The saved model ``name`` of an input folder; trains it with
+    ``train_job`` first when absent."""
+    path = model_path(spark, base_dir, name)
     if not path_exists(spark, path):
         train_job(spark, base_dir).count()
     return PipelineModel.load(path)
@@ -363,8 +393,11 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def _summarise(pred: DataFrame, name: str) -> None:
-    s = pred.agg(F.avg("target").alias("mean"), F.median("target").alias("median"), F.min("target").alias("min"), F.max("target").alias("max")).first()
-    log.info("%s predictions: mean %.4f, median %.4f, min %.4f, max %.4f", name, s["mean"], s["median"], s["min"], s["max"])
+    """Print mean, median, least and largest prediction."""
+    s = pred.agg(F.avg("target").alias("mean"), F.min("target").alias("min"), F.max("target").alias("max")).first()
+    if s["mean"] is not None:
+        median = exact_quantiles(pred, "target", [0.5]).first()["q_0"]
+        print(f"{name} predictions: mean {s['mean']:.4f}, median {median:.4f}, min {s['min']:.4f}, max {s['max']:.4f}")
 
 
 def predict_test(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -373,7 +406,7 @@ def predict_test(spark: SparkSession, base_dir: str) -> DataFrame:
     model = load_or_train(spark, base_dir, "main", train_main_model)
     test = wide_table(spark, base_dir, ("test",)).drop("split")
     pred = score_rows(model, test)
-    path = job_dir(spark, "predictions", "test")
+    path = input_dir(spark, base_dir, "predictions", "test")
     write_predictions_csv(pred, path)
     out = spark.read.option("header", True).schema("primary_key bigint, target double").csv(path)
     _summarise(out, "test")
@@ -386,7 +419,7 @@ def predict_compact(spark: SparkSession, base_dir: str) -> DataFrame:
     model = load_or_train(spark, base_dir, "compact", train_compact_search)
     test = compact_table(spark, base_dir, ("test",)).drop("split", "Insee_code")
     pred = score_rows(model, test)
-    path = job_dir(spark, "predictions", "compact")
+    path = input_dir(spark, base_dir, "predictions", "compact")
     write_predictions_csv(pred, path)
     return spark.read.option("header", True).schema("primary_key bigint, target double").csv(path)
 
@@ -396,18 +429,18 @@ def model_save_load(spark: SparkSession, base_dir: str) -> DataFrame:
     and score test rows with both: before and after must agree."""
     rows = wide_learn(spark, base_dir)
     model = rc.fit(_advanced_builder(rows), rows)
-    path = _save(model, spark, "advanced")
+    path = _save(model, spark, base_dir, "advanced")
     test = wide_table(spark, base_dir, ("test",)).drop("split")
     ids = test.withColumn("__row", F.monotonically_increasing_id())
     # Score the same stored rows with both models and pair them by row id.
-    rows_path = job_dir(spark, "snapshots", "save_load_rows")
+    rows_path = input_dir(spark, base_dir, "snapshots", "save_load_rows")
     stored = write_snapshot(ids, rows_path)
     before = rc.predict(model, stored, keep=("__row", rc.KEY)).withColumnRenamed(rc.PREDICTION, "before")
     # The saved model is loaded in a separate session that never saw the
     # training rows.
     fresh = spark.newSession()
     loaded = PipelineModel.load(path)
-    after_path = job_dir(spark, "snapshots", "save_load_scores")
+    after_path = input_dir(spark, base_dir, "snapshots", "save_load_scores")
     rc.predict(loaded, fresh.read.parquet(rows_path), keep=("__row",)).withColumnRenamed(
         rc.PREDICTION, "after"
     ).write.mode("overwrite").parquet(after_path)

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -25,6 +25,7 @@ from cohortlab.functions.hashing import seeded_uniform
 from cohortlab.operators import features as ft
 from cohortlab.operators import presets
 from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImputer, RareCategoryBucketer
+from cohortlab.sources.tables import job_dir
 
 KEY = "primary_key"
 LABEL = "target"
@@ -34,6 +35,8 @@ MAX_LEVELS = 150
 MISSING_NUMBER = -999.0
 MISSING_LEVEL = "<missing>"
 EARLY_STOP_SEED = 17
+# Boosting stops at a round that lowers the held-out error by a smaller share.
+STOP_GAIN = 1e-4
 
 
 @dataclass
@@ -42,9 +45,9 @@ class BoostingSettings:
 
     ``max_leaves`` and ``max_depth`` both bound the tree size; MLlib grows
     depth-bounded trees, so the depth used is the smaller of ``max_depth``
-    and ceil(log2(max_leaves)). ``l2`` has no MLlib counterpart and is
-    recorded only. ``early_stop`` holds out a seeded tenth of the fit rows to
-    stop adding rounds once they no longer help."""
+    and the largest one that cannot exceed ``max_leaves``. ``l2`` has no MLlib
+    counterpart: it is recorded and not applied. ``early_stop`` holds out a
+    seeded tenth of the fit rows to find the number of rounds."""
 
     max_iter: int = 300
     learning_rate: float = 0.05
@@ -62,11 +65,15 @@ class BoostingSettings:
     def depth(self) -> int:
         d = []
         if self.max_leaves:
-            d.append(max(1, (self.max_leaves - 1).bit_length()))
+            d.append(max(1, self.max_leaves.bit_length() - 1))
         if self.max_depth:
             d.append(self.max_depth)
         return min(d) if d else 5
 
+    def applied(self) -> tuple:
+        """What a fit depends on: settings that agree in it give one model."""
+        return self.max_iter, self.learning_rate, self.depth(), self.min_samples_leaf
+
     def estimator(self, features: str = FEATURES) -> GBTRegressor:
         est = GBTRegressor(
             featuresCol=features,
@@ -83,7 +90,7 @@ class BoostingSettings:
         )
         if self.early_stop:
             est.setValidationIndicatorCol("__early_stop")
-            est._set(validationTol=0.001)
+            est._set(validationTol=STOP_GAIN)
         return est
 
 
@@ -159,12 +166,8 @@ def kept_categorical(train: DataFrame, cats: Sequence[str], always_keep=("AAV202
 def _ordinal_stages(cats: Sequence[str]) -> tuple[list, list[str]]:
     if not cats:
         return [], []
-    idx = StringIndexer(
-        inputCols=list(cats), outputCols=[f"__o_{c}" for c in cats], stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    # Codes as ordered numbers (no nominal metadata), as the trees expect.
-    sql = ", ".join(f"`__o_{c}` + 0.0 AS `__c_{c}`" for c in cats)
-    return [idx, SQLTransformer(statement=f"SELECT *, {sql} FROM __THIS__")], [f"__c_{c}" for c in cats]
+    codes = [f"__c_{c}" for c in cats]
+    return [ft.OrdinalEncoder(inputCols=list(cats), outputCols=codes)], codes
 
 
 def _one_hot_stages(cats: Sequence[str], fill_level: str = MISSING_LEVEL) -> tuple[list, list[str]]:
@@ -304,14 +307,35 @@ def fit_rows(prepared: DataFrame) -> DataFrame:
     return spread(prepared.select(KEY, LABEL, FEATURES, "__early_stop"))
 
 
-def fit(recipe: Recipe, train: DataFrame) -> PipelineModel:
+def cut_lineage(spark: SparkSession) -> None:
+    """Give the session a checkpoint folder if it has none: boosting stores its
+    running predictions there, else every round's plan holds all earlier trees."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(job_dir(spark, "checkpoints"))
+
+
+def fit_on_all(estimator, rows: DataFrame):
+    """Fit a model on all rows. For boosted trees with a hold-out, a first fit
+    finds the number of rounds and a second one uses every row."""
+    model = estimator.fit(rows)
+    if not (estimator.hasParam("validationIndicatorCol") and estimator.isSet("validationIndicatorCol")):
+        return model
+    whole = estimator.copy({estimator.maxIter: model.getNumTrees})
+    whole.clear(whole.validationIndicatorCol)
+    return whole.fit(rows)
+
+
+def fit(recipe: Recipe, train: DataFrame, on_all: bool = True) -> PipelineModel:
     """Fit a recipe: the feature stages, then the model on the prepared and
-    held rows. Boosted models get their early-stopping hold-out flag."""
+    held rows. Without ``on_all`` a boosted model stays the one that was fitted
+    beside its hold-out: enough to score a recipe, at half the cost."""
+    cut_lineage(train.sparkSession)
     flagged = with_early_stop_flag(train).persist(StorageLevel.MEMORY_AND_DISK)
     prepare = feature_stages(recipe).fit(flagged)
     rows = fit_rows(prepare.transform(flagged)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = recipe.pipeline.getStages()[-1].fit(rows)
+        estimator = recipe.pipeline.getStages()[-1]
+        model = fit_on_all(estimator, rows) if on_all else estimator.fit(rows)
     finally:
         rows.unpersist()
         flagged.unpersist()

@@ -45,7 +45,7 @@ def r2_of_scores(scored: DataFrame) -> float:
 def fit_and_score(build: RecipeBuilder, train: DataFrame, test: DataFrame, train_score: bool = True) -> tuple[float, float]:
     """Fit on ``train``; R² on ``train`` (when asked) and on ``test``."""
     recipe = build(train)
-    model = rc.fit(recipe, train)
+    model = rc.fit(recipe, train, on_all=False)
     return (r2_of(model, train) if train_score else float("nan")), r2_of(model, test)
 
 
@@ -81,11 +81,17 @@ def settings_space(space: dict[str, Sequence]) -> list[dict]:
     return [dict(zip(keys, values)) for values in itertools.product(*[space[k] for k in keys])]
 
 
-def draw_settings(space: dict[str, Sequence], n: int, seed: int = 42) -> list[dict]:
-    """``n`` distinct settings drawn without replacement (all when fewer)."""
+def draw_settings(space: dict[str, Sequence], n: int, seed: int = 42, applied: Callable[[dict], object] | None = None) -> list[dict]:
+    """``n`` distinct settings drawn without replacement (all when fewer). With
+    ``applied``, the part of a setting that its model depends on, no two of
+    them give the same model."""
     grid = settings_space(space)
-    rng = random.Random(seed)
-    return rng.sample(grid, min(n, len(grid)))
+    drawn = {}
+    for setting in random.Random(seed).sample(grid, len(grid)):
+        drawn.setdefault(applied(setting) if applied else len(drawn), setting)
+        if len(drawn) == n:
+            break
+    return list(drawn.values())
 
 
 def boosting(base: rc.BoostingSettings, setting: dict) -> rc.BoostingSettings:
@@ -95,6 +101,7 @@ def boosting(base: rc.BoostingSettings, setting: dict) -> rc.BoostingSettings:
 def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int) -> list[tuple[DataFrame, DataFrame]]:
     """Per fold, the prepared features of the rows outside and inside it, held
     for many fits. Everything before the model is learned outside the fold."""
+    rc.cut_lineage(rows.sparkSession)
     data = with_folds(rows, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(f: int) -> tuple[DataFrame, DataFrame]:
@@ -153,10 +160,11 @@ def search_random(
     k: int = 3,
     seed: int = 42,
     parallelism: int = 4,
+    applied: Callable[[dict], object] | None = None,
 ) -> list[tuple[dict, float, bool]]:
     """Score ``n_iter`` drawn settings by k-fold R²; the best (first drawn on
     ties) is flagged."""
-    settings = draw_settings(space, n_iter, seed)
+    settings = draw_settings(space, n_iter, seed, applied)
     scores = score_settings(make, settings, rows, k, seed, parallelism)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     return [(s, sc, i == best) for i, (s, sc) in enumerate(zip(settings, scores))]
@@ -170,48 +178,49 @@ def search_grid(make, space, rows, k: int = 5, seed: int = 42, parallelism: int
     return [(s, sc, i == best) for i, (s, sc) in enumerate(zip(settings, scores))]
 
 
+def halving_sizes(total: int, candidates: int, factor: int) -> list[int]:
+    """Rows of each halving round: all in the last one, and 1/factor of the
+    next round's in every earlier one."""
+    sizes = [total]
+    while (candidates := -(-candidates // factor)) > 1:
+        sizes.insert(0, -(-sizes[0] // factor))
+    return sizes
+
+
 def search_halving(
     make: Callable[[dict], RecipeBuilder],
     space: dict[str, Sequence],
     rows: DataFrame,
     n_candidates: int = 6,
     factor: int = 2,
-    min_resources: int = 1000,
     k: int = 3,
     seed: int = 42,
     parallelism: int = 4,
+    applied: Callable[[dict], object] | None = None,
 ) -> list[dict]:
     """Successive halving over training rows: score the candidates by k-fold
-    R² on a small nested prefix of the rows, keep the best 1/factor, grow the
-    prefix by ``factor`` and repeat until one candidate is left or the rows
-    run out; the best of the last round wins. Returns the trial table
-    (setting, round, rows, score, kept)."""
+    R² on a nested prefix of the rows, keep the best 1/factor, grow the prefix
+    by ``factor`` and repeat. The last round, which leaves one candidate, uses
+    all rows. Returns the trial table (setting, round, rows, score, kept)."""
     ranked = hash_rank(rows, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     total = ranked.count()
-    candidates = draw_settings(space, n_candidates, seed)
+    candidates = draw_settings(space, n_candidates, seed, applied)
     trials = []
-    size = min(min_resources, total)
-    round_no = 0
     alive = list(range(len(candidates)))
     try:
-        while True:
+        for round_no, size in enumerate(halving_sizes(total, len(candidates), factor)):
             keys = ranked.filter(F.col("rank") < size).select(rc.KEY)
-            subset = rows.join(keys, rc.KEY, "left_semi")
+            subset = rows if size == total else rows.join(keys, rc.KEY, "left_semi")
             scores = score_settings(make, [candidates[i] for i in alive], subset, k, seed, parallelism)
             order = sorted(range(len(alive)), key=lambda j: (-scores[j], j))
             keep_n = max(1, -(-len(alive) // factor))
-            last = keep_n == 1 or size >= total
             for rank_pos, j in enumerate(order):
                 trials.append(
                     {"round": round_no, "rows": int(size), "setting": candidates[alive[j]], "score": scores[j],
-                     "kept": rank_pos < (1 if last else keep_n)}
+                     "kept": rank_pos < keep_n}
                 )
             log.info("halving round %d on %d rows: best %.4f", round_no, size, scores[order[0]])
-            if last:
-                break
             alive = [alive[j] for j in order[:keep_n]]
-            size = min(size * factor, total)
-            round_no += 1
     finally:
         ranked.unpersist()
     return trials

@@ -7,6 +7,7 @@ missing marker.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from cohortlab.sources.schemas import SCHEMAS
+from cohortlab.sources.schemas import SATELLITE_TABLES, SCHEMAS
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -60,8 +61,13 @@ def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame |
 
 
 def load_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
-    """Lazy reads of a family of tables by name."""
-    return {name: read_table(spark, base_dir, name) for name in names}
+    """Lazy reads of a family of tables by name. A satellite without a file
+    counts as empty, so that its columns exist and are NULL."""
+    tables = {}
+    for name in names:
+        df = read_optional(spark, base_dir, name) if name in SATELLITE_TABLES else read_table(spark, base_dir, name)
+        tables[name] = spark.createDataFrame([], SCHEMAS[name]) if df is None else df
+    return tables
 
 
 def scan_csv(
@@ -71,28 +77,28 @@ def scan_csv(
     sep: str = ",",
     null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null"),
 ) -> DataFrame:
-    """Read a headed CSV. With a schema nothing is inferred; without one every
-    column is read as text (codes keep their leading zeros) and the usual
-    missing-value tokens become NULL."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is not None:
-        return nan_to_null(reader.schema(schema).csv(path))
-    raw = reader.option("inferSchema", False).csv(path)
+    """Read a headed CSV. Every column is read as text (codes keep their
+    leading zeros) and the usual missing-value tokens become NULL. With a
+    schema its columns are then picked by name and cast to their types; a
+    value that does not fit its type raises."""
+    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
     tokens = [F.lit(t) for t in null_tokens]
-    return raw.select(
-        *[
-            F.when(F.trim(F.col(c)).isin(*tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
-            for c in raw.columns
-        ]
-    )
+
+    def cell(name: str) -> Column:
+        return F.when(~F.trim(F.col(f"`{name}`")).isin(*tokens), F.col(f"`{name}`"))
+
+    if schema is None:
+        return raw.select(*[cell(c).alias(c) for c in raw.columns])
+    return nan_to_null(raw.select(*[cell(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs and lineage cuts.
 
     It is the folder named by ``spark.checkpoint.dir``, else the session's
-    checkpoint folder, else the warehouse folder. Jobs never pick a
-    machine-local temporary folder themselves.
+    checkpoint folder, else the warehouse folder, unless that is a local
+    folder of one machine in a cluster. Jobs never pick a machine-local
+    temporary folder themselves.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -103,7 +109,7 @@ def shared_dir(spark: SparkSession) -> str:
     # The warehouse folder is the other location a cluster names for shared
     # table data.
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
+    if warehouse and (spark.sparkContext.master.startswith("local") or not warehouse.startswith("file:")):
         return warehouse.rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: set it to a folder every executor can reach"
@@ -115,6 +121,12 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), "cohortlab", *parts)
 
 
+def input_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """An output folder for what was made from one input folder."""
+    tag = hashlib.md5(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return job_dir(spark, "inputs", tag, *parts)
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a table as Parquet (replacing earlier output) and read it back."""
     df.write.mode("overwrite").parquet(path)
