@@ -10,6 +10,7 @@ scoring jobs (batch or streaming) load them without the training data.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -144,17 +145,20 @@ def _winner(trials: list[dict]) -> dict:
 def fit_main(rows: DataFrame, train_path: str | None = None, full_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Tune the main recipe by successive halving on the train rows of
     ``rows``, fit it on them and log hold-out metrics; save that model to
-    ``train_path`` and a refit on all rows to ``full_path`` when given.
+    ``train_path`` and a refit on all rows, with as many rounds as the first
+    fit found useful, to ``full_path`` when given.
     Returns the train-rows model and the validation rows."""
+    rows = rows.persist()  # every learning stage reads them again
     train, validation = split_rows(rows)
     best = tuning.boosting(rc.BoostingSettings(), _winner(_halving_search(train)))
     log.info("main recipe settings: %s", best)
-    model = rc.fit(rc.main_recipe(train, best), train)
+    model = rc.fit(rc.main_recipe(train, best), train, on_all=False)
     holdout_report(model, train, validation, "main")
     if train_path:
         model.write().overwrite().save(train_path)
     if full_path:
-        rc.fit(rc.main_recipe(rows, best), rows).write().overwrite().save(full_path)
+        whole = replace(best, max_iter=model.stages[-1].getNumTrees, early_stop=False)
+        rc.fit(rc.main_recipe(rows, whole), rows).write().overwrite().save(full_path)
     return model, validation
 
 

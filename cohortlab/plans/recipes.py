@@ -36,7 +36,7 @@ MISSING_NUMBER = -999.0
 MISSING_LEVEL = "<missing>"
 EARLY_STOP_SEED = 17
 # Boosting stops at a round that lowers the held-out error by a smaller share.
-STOP_GAIN = 1e-4
+STOP_GAIN = 1e-3
 
 
 @dataclass
