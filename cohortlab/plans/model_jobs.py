@@ -125,7 +125,8 @@ def _applied(base: rc.BoostingSettings):
 
 def _halving_search(train: DataFrame, candidates: int = HALVING_CANDIDATES, seed: int = 42) -> list[dict]:
     return tuning.search_halving(
-        lambda s: _main_builder(tuning.boosting(rc.BoostingSettings(), s)),
+        lambda s: tuning.boosting(rc.BoostingSettings(), s),
+        _main_builder,
         MAIN_SPACE,
         train,
         n_candidates=candidates,
@@ -191,8 +192,11 @@ def residuals_of_main_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_halving(spark: SparkSession, base_dir: str, candidates: int = HALVING_CANDIDATES) -> DataFrame:
     """The successive-halving trial table of the main recipe on train rows,
     for a number of drawn settings."""
-    train, _ = split_rows(wide_learn(spark, base_dir))
-    trials = _halving_search(train, candidates)
+    learn = wide_learn(spark, base_dir).persist()  # every round reads the rows again
+    try:
+        trials = _halving_search(split_rows(learn)[0], candidates)
+    finally:
+        learn.unpersist()
     rows = [
         (t["round"], t["rows"], s.get("max_iter"), s.get("learning_rate"), s.get("max_leaves"), s.get("max_depth"),
          s.get("min_samples_leaf"), float(s.get("l2")), float(t["score"]), bool(t["kept"]))
@@ -312,7 +316,8 @@ def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _compact_search(rows: DataFrame) -> list[tuple[dict, float, bool]]:
     return tuning.search_random(
-        lambda s: (lambda _rows: rc.compact_recipe(tuning.boosting(COMPACT_SEARCH_BASE, s))),
+        lambda s: tuning.boosting(COMPACT_SEARCH_BASE, s),
+        lambda model: (lambda _rows: rc.compact_recipe(model)),
         COMPACT_SPACE,
         rows,
         n_iter=8,
@@ -375,7 +380,8 @@ def search_grid(
     )
     for family, grid, make_settings in grids:
         trials = tuning.search_grid(
-            lambda s, mk=make_settings: (lambda _rows: rc.compact_ordinal_recipe(mk(s))),
+            make_settings,
+            lambda model: (lambda _rows: rc.compact_ordinal_recipe(model)),
             grid, train, k=5, parallelism=PARALLEL_FITS,
         )
         out.extend((family, str(sorted(s.items())), float(score), bool(best)) for s, score, best in trials)

@@ -29,6 +29,10 @@ log = logging.getLogger("cohortlab.tuning")
 
 # (train rows) -> Recipe
 RecipeBuilder = Callable[[DataFrame], rc.Recipe]
+ModelSettings = rc.BoostingSettings | rc.ForestSettings
+# A drawn setting -> the model it stands for, and that model -> its recipe.
+SettingsReader = Callable[[dict], ModelSettings]
+ModelRecipe = Callable[[ModelSettings], RecipeBuilder]
 
 
 def r2_of(model, rows: DataFrame) -> float:
@@ -123,7 +127,8 @@ def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int) ->
 
 
 def score_settings(
-    make: Callable[[dict], RecipeBuilder],
+    read: SettingsReader,
+    make: ModelRecipe,
     settings: Sequence[dict],
     rows: DataFrame,
     k: int,
@@ -134,13 +139,13 @@ def score_settings(
 
     The settings differ in the model only: features are prepared once per
     fold, and each setting fits its model on them."""
-    folds = prepared_folds(make(settings[0]), rows, k, seed)
-    models = [make(s)(rows).pipeline.getStages()[-1] for s in settings]
+    models = [read(s) for s in settings]
+    folds = prepared_folds(make(models[0]), rows, k, seed)
 
     def one(args) -> float:
         i, f = args
         train, test = folds[f]
-        return r2_of_scores(models[i].fit(train).transform(test))
+        return r2_of_scores(models[i].estimator().fit(train).transform(test))
 
     try:
         jobs = [(i, f) for i in range(len(settings)) for f in range(k)]
@@ -153,7 +158,8 @@ def score_settings(
 
 
 def search_random(
-    make: Callable[[dict], RecipeBuilder],
+    read: SettingsReader,
+    make: ModelRecipe,
     space: dict[str, Sequence],
     rows: DataFrame,
     n_iter: int = 8,
@@ -165,15 +171,23 @@ def search_random(
     """Score ``n_iter`` drawn settings by k-fold R²; the best (first drawn on
     ties) is flagged."""
     settings = draw_settings(space, n_iter, seed, applied)
-    scores = score_settings(make, settings, rows, k, seed, parallelism)
+    scores = score_settings(read, make, settings, rows, k, seed, parallelism)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     return [(s, sc, i == best) for i, (s, sc) in enumerate(zip(settings, scores))]
 
 
-def search_grid(make, space, rows, k: int = 5, seed: int = 42, parallelism: int = 4):
+def search_grid(
+    read: SettingsReader,
+    make: ModelRecipe,
+    space: dict[str, Sequence],
+    rows: DataFrame,
+    k: int = 5,
+    seed: int = 42,
+    parallelism: int = 4,
+) -> list[tuple[dict, float, bool]]:
     """Exhaustive grid search with k-fold R²."""
     settings = settings_space(space)
-    scores = score_settings(make, settings, rows, k, seed, parallelism)
+    scores = score_settings(read, make, settings, rows, k, seed, parallelism)
     best = max(range(len(scores)), key=lambda i: (scores[i], -i))
     return [(s, sc, i == best) for i, (s, sc) in enumerate(zip(settings, scores))]
 
@@ -188,7 +202,8 @@ def halving_sizes(total: int, candidates: int, factor: int) -> list[int]:
 
 
 def search_halving(
-    make: Callable[[dict], RecipeBuilder],
+    read: SettingsReader,
+    make: ModelRecipe,
     space: dict[str, Sequence],
     rows: DataFrame,
     n_candidates: int = 6,
@@ -211,7 +226,7 @@ def search_halving(
         for round_no, size in enumerate(halving_sizes(total, len(candidates), factor)):
             keys = ranked.filter(F.col("rank") < size).select(rc.KEY)
             subset = rows if size == total else rows.join(keys, rc.KEY, "left_semi")
-            scores = score_settings(make, [candidates[i] for i in alive], subset, k, seed, parallelism)
+            scores = score_settings(read, make, [candidates[i] for i in alive], subset, k, seed, parallelism)
             order = sorted(range(len(alive)), key=lambda j: (-scores[j], j))
             keep_n = max(1, -(-len(alive) // factor))
             for rank_pos, j in enumerate(order):
