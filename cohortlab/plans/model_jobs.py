@@ -23,7 +23,7 @@ from cohortlab.plans import explain, recipes as rc, tuning
 from cohortlab.plans.common import compact_table, learn_people, wide_table
 from cohortlab.plans.diagnostic_jobs import FEATURES, residuals_of
 from cohortlab.plans.sampling_jobs import SAMPLE_SEED, SAMPLE_SIZE, VALIDATION_SEED
-from cohortlab.sources.tables import input_dir, path_exists, write_predictions_csv, write_snapshot
+from cohortlab.sources.tables import input_dir, path_exists, stored_once, write_predictions_csv, write_snapshot
 
 log = logging.getLogger("cohortlab.models")
 
@@ -149,7 +149,7 @@ def fit_main(rows: DataFrame, train_path: str | None = None, full_path: str | No
     ``train_path`` and a refit on all rows, with as many rounds as the first
     fit found useful, to ``full_path`` when given.
     Returns the train-rows model and the validation rows."""
-    rows = rows.persist()  # every learning stage reads them again
+    rows = stored_once(rows, "labelled")  # every learning stage reads them again
     train, validation = split_rows(rows)
     best = tuning.boosting(rc.BoostingSettings(), _winner(_halving_search(train)))
     log.info("main recipe settings: %s", best)
@@ -192,11 +192,8 @@ def residuals_of_main_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_halving(spark: SparkSession, base_dir: str, candidates: int = HALVING_CANDIDATES) -> DataFrame:
     """The successive-halving trial table of the main recipe on train rows,
     for a number of drawn settings."""
-    learn = wide_learn(spark, base_dir).persist()  # every round reads the rows again
-    try:
-        trials = _halving_search(split_rows(learn)[0], candidates)
-    finally:
-        learn.unpersist()
+    learn = stored_once(wide_learn(spark, base_dir), "labelled")  # every round reads the rows again
+    trials = _halving_search(split_rows(learn)[0], candidates)
     rows = [
         (t["round"], t["rows"], s.get("max_iter"), s.get("learning_rate"), s.get("max_leaves"), s.get("max_depth"),
          s.get("min_samples_leaf"), float(s.get("l2")), float(t["score"]), bool(t["kept"]))

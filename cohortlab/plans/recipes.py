@@ -25,7 +25,7 @@ from cohortlab.functions.hashing import seeded_uniform
 from cohortlab.operators import features as ft
 from cohortlab.operators import presets
 from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImputer, RareCategoryBucketer
-from cohortlab.sources.tables import job_dir
+from cohortlab.sources.tables import job_dir, stored_once
 
 KEY = "primary_key"
 LABEL = "target"
@@ -303,8 +303,9 @@ def feature_stages(recipe: Recipe) -> Pipeline:
 
 
 def fit_rows(prepared: DataFrame) -> DataFrame:
-    """The columns a model is fitted on, dealt for tree training."""
-    return spread(prepared.select(KEY, LABEL, FEATURES, "__early_stop"))
+    """The columns a model is fitted on, written once and dealt for tree
+    training, whose many jobs each plan their input anew."""
+    return spread(stored_once(prepared.select(KEY, LABEL, FEATURES, "__early_stop"), "features"))
 
 
 def cut_lineage(spark: SparkSession) -> None:

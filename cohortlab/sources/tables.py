@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,6 +128,13 @@ def input_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return job_dir(spark, "inputs", tag, *parts)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder of the shared work area and read it back:
+    later steps neither plan nor compute what led to it, and need none of the
+    executors that made it."""
+    return write_snapshot(df, job_dir(df.sparkSession, "work", f"{name}-{uuid.uuid4().hex}"))
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write a table as Parquet (replacing earlier output) and read it back."""
     df.write.mode("overwrite").parquet(path)
