@@ -331,7 +331,7 @@ def fit(recipe: Recipe, train: DataFrame, on_all: bool = True) -> PipelineModel:
     held rows. Without ``on_all`` a boosted model stays the one that was fitted
     beside its hold-out: enough to score a recipe, at half the cost."""
     cut_lineage(train.sparkSession)
-    flagged = with_early_stop_flag(train).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = stored_once(with_early_stop_flag(train), "labelled")
     prepare = feature_stages(recipe).fit(flagged)
     rows = fit_rows(prepare.transform(flagged)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -339,7 +339,6 @@ def fit(recipe: Recipe, train: DataFrame, on_all: bool = True) -> PipelineModel:
         model = fit_on_all(estimator, rows) if on_all else estimator.fit(rows)
     finally:
         rows.unpersist()
-        flagged.unpersist()
     return PipelineModel([*prepare.stages, model])
 
 

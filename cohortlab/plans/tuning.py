@@ -24,6 +24,7 @@ from pyspark.storagelevel import StorageLevel
 from cohortlab.operators import diagnostics as dg
 from cohortlab.operators.sampling import fold_ids, hash_rank, ordered_prefix
 from cohortlab.plans import recipes as rc
+from cohortlab.sources.tables import stored_once
 
 log = logging.getLogger("cohortlab.tuning")
 
@@ -62,7 +63,7 @@ def with_folds(rows: DataFrame, k: int, seed: int = 42) -> DataFrame:
 def cross_validate(build: RecipeBuilder, rows: DataFrame, k: int = 10, seed: int = 42, parallelism: int = 2) -> list[tuple[int, int, float]]:
     """(fold, rows in fold, R² on the fold) with everything refitted on the
     other folds."""
-    data = with_folds(rows, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    data = stored_once(with_folds(rows, k, seed), "folds")
     sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
 
     def one(f: int):
@@ -72,11 +73,8 @@ def cross_validate(build: RecipeBuilder, rows: DataFrame, k: int = 10, seed: int
         log.info("fold %d: r2 %.4f", f, r2)
         return f, int(sizes.get(f, 0)), r2
 
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(one, range(k)))
-    finally:
-        data.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(one, range(k)))
 
 
 def settings_space(space: dict[str, Sequence]) -> list[dict]:
@@ -106,7 +104,7 @@ def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int) ->
     """Per fold, the prepared features of the rows outside and inside it, held
     for many fits. Everything before the model is learned outside the fold."""
     rc.cut_lineage(rows.sparkSession)
-    data = with_folds(rows, k, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    data = stored_once(with_folds(rows, k, seed), "folds")
 
     def one(f: int) -> tuple[DataFrame, DataFrame]:
         train = data.filter(F.col("fold") != f).drop("fold")
@@ -119,11 +117,8 @@ def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int) ->
             parts.append(features)
         return parts[0], parts[1]
 
-    try:
-        with ThreadPoolExecutor(max_workers=k) as pool:
-            return list(pool.map(one, range(k)))
-    finally:
-        data.unpersist()
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return list(pool.map(one, range(k)))
 
 
 def score_settings(
@@ -252,7 +247,7 @@ def learning_curve(
 ) -> list[tuple[float, float, float]]:
     """(fraction, mean train R², mean held-out R²) over k folds, training on
     the first floor(fraction x m) out-of-fold rows in hash order."""
-    data = with_folds(rows, k, fold_seed).persist(StorageLevel.MEMORY_AND_DISK)
+    data = stored_once(with_folds(rows, k, fold_seed), "folds")
 
     def one(args):
         frac, f = args
@@ -262,12 +257,9 @@ def learning_curve(
         tr, te = fit_and_score(build, train, test)
         return frac, tr, te
 
-    try:
-        jobs = [(fr, f) for fr in fractions for f in range(k)]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, jobs))
-    finally:
-        data.unpersist()
+    jobs = [(fr, f) for fr in fractions for f in range(k)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, jobs))
     out = []
     for fr in fractions:
         tr = [a for f, a, _ in results if f == fr]
