@@ -47,3 +47,19 @@ def test_boosting_uses_all_rows_and_keeps_the_leaf_bound(spark):
     model = rc.fit_on_all(estimator, rows)
     assert fitted_rows(model) == 600
     assert all((tree.numNodes + 1) // 2 <= 15 for tree in model.trees)
+
+
+def test_folds_curve_and_grid_score_every_row(spark, small_dir):
+    # Three rounds or trees are enough to see that each part fits and scores.
+    rows = model_jobs.compact_learn(spark, small_dir)
+    build = lambda _rows: rc.compact_ordinal_recipe(rc.BoostingSettings(max_iter=3, learning_rate=0.3))
+    folds = tuning.cross_validate(build, rows, k=2)
+    assert [f for f, _, _ in folds] == [0, 1]
+    assert sum(n for _, n, _ in folds) == rows.count()
+    assert all(0.5 < r2 < 1 for _, _, r2 in folds)
+    curve = tuning.learning_curve(build, rows, fractions=(0.5, 1.0), k=2)
+    assert [f for f, _, _ in curve] == [0.5, 1.0]
+    assert abs(curve[1][2] - sum(r2 for _, _, r2 in folds) / 2) < 0.02
+    make = lambda model: (lambda _rows: rc.compact_ordinal_recipe(model))
+    shallow, deep = tuning.search_grid(lambda s: rc.ForestSettings(**s), make, {"num_trees": [3], "max_depth": [2, 4]}, rows, k=2)
+    assert deep[1] > shallow[1] and deep[2] and not shallow[2]
