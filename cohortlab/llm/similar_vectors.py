@@ -1,11 +1,12 @@
 """Groups of vectors with a high cosine, by NN-descent.
 
 1. Equal vectors form a class, which counts once.
-2. A neighbour graph starts from vectors that fall on the same side of random planes.
+2. Random planes cut the space into cells, in several tables. All vectors of a cell are compared: their nearest ones start
+   a neighbour graph, and ties connect all that links connect within the cell, however many links a vector has.
 3. Each round proposes the neighbours of neighbours and keeps the nearest ones, until the graph stops improving.
-4. Links below the threshold go, the rest give components. A neighbour list that is full of links is enlarged to its whole
-   component, in which blocks of vectors count all links exactly.
-5. An audit compares some vectors with all others. If links are missing, the graph gets more planes and is refined again.
+4. Ties and the graph's links give components. Tables of new planes look for links between components, which are joined,
+   until none is left.
+5. Blocks of vectors count all links within each component exactly.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ NEIGHBOURS = 8
 #: Neighbours further than this below the threshold lead to no links and are not kept.
 SLACK = 0.2
 TABLES, CELL_ROWS, PART_ROWS, BLOCK_ROWS = 16, 128, 1024, 2048
-AUDITED, RECALL = 256, 0.999
 EDGE_SCHEMA = "a long, b long, cosine double"
 
 
@@ -33,8 +33,26 @@ def edge_batch(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine)], ["a", "b", "cosine"])
 
 
-def plane_neighbours(classes: DataFrame, count: int, least: float, seed: int) -> DataFrame:
-    """Up to NEIGHBOURS near vectors for each, among those on the same side of all planes of a table."""
+def spanning_ties(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect the same rows as the symmetric matrix `linked` does, one less than rows in each group."""
+    open_, ones, others = linked.any(1), [], []
+    while open_.any():
+        first = int(open_.argmax())
+        open_[first], edge = False, np.array([first])
+        while len(edge):
+            edge = np.flatnonzero(linked[edge].any(0) & open_)
+            open_[edge] = False
+            ones.append(np.full(len(edge), first))
+            others.append(edge)
+    return np.concatenate([np.zeros(0, int), *ones]), np.concatenate([np.zeros(0, int), *others])
+
+
+def compare_cells(classes: DataFrame, count: int, threshold: float, seed: int, least: float | None = None) -> DataFrame:
+    """Compare the vectors on the same side of all planes of a table.
+
+    Rows without a cosine are ties: pairs connected by links. Classes with a component get ties to other components only.
+    With `least`, up to NEIGHBOURS near vectors for each are added, with their cosines.
+    """
     planes = max(1, int(np.ceil(np.log2(max(count, 2) / CELL_ROWS))))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,25 +63,39 @@ def plane_neighbours(classes: DataFrame, count: int, least: float, seed: int) ->
                 for table in range(TABLES):
                     normals = np.random.default_rng([seed, table, vectors.shape[1]]).standard_normal((vectors.shape[1], planes))
                     cells = (vectors @ normals > 0) @ (1 << np.arange(planes)) * TABLES + table
-                    yield pa.RecordBatch.from_arrays([part.column("class_id"), part.column("vector"), pa.array(cells)], ["class_id", "vector", "cell"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells)], [*part.schema.names, "cell"])
 
-    coded = stored(classes.select("class_id", "vector").mapInArrow(code, "class_id long, vector array<double>, cell long"), "cells")
+    coded = classes.select("class_id", "component", "vector").mapInArrow(code, "class_id long, component long, vector array<double>, cell long")
     coded = coded.withColumn("length", F.size("vector"))
-    parts = coded.groupBy("cell", "length").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    dealt = coded.join(parts, ["cell", "length"]).withColumn("part", F.pmod(F.xxhash64("class_id", "cell"), "parts"))
+    large = coded.groupBy("cell", "length").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")).filter("parts > 1")
+    dealt = coded.join(F.broadcast(large), ["cell", "length"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    # each pair of parts of a large cell is a task
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("class_id", "cell"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = dealt.withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other"))
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).combine_chunks()
         ids, vectors = rows["class_id"].to_numpy(), unit(matrix(rows["vector"].combine_chunks()))
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, -2)
-        near = cosines >= least
-        if len(ids) > NEIGHBOURS:
-            near &= cosines >= np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
-        a, b = np.nonzero(near)
-        yield edge_batch(ids[a], ids[b], cosines[a, b])
-
-    return dealt.groupBy("cell", "length", "part").applyInArrow(compare, EDGE_SCHEMA)
+        if key[2] != key[3]:
+            own = rows["own"].to_numpy()
+            cosines[own[:, None] == own] = -2
+        linked = cosines >= threshold
+        if rows["component"].null_count == 0:
+            component = rows["component"].to_numpy()
+            linked &= component[:, None] != component
+        a, b = spanning_ties(linked | linked.T)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.nulls(len(a), pa.float64())], ["a", "b", "cosine"])
+        if least is not None:
+            near = cosines >= least
+            if len(ids) > NEIGHBOURS:
+                near &= cosines >= np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
+            a, b = np.nonzero(near)
+            yield edge_batch(ids[a], ids[b], cosines[a, b])
+
+    return stored(dealt.groupBy("cell", "length", "one", "two").applyInArrow(compare, EDGE_SCHEMA), "compared")
 
 
 def nearest(edges: DataFrame) -> DataFrame:
@@ -126,28 +158,20 @@ def count_links(classes: DataFrame, components: DataFrame, threshold: float) ->
     return found.groupBy("class_id").agg(F.sum("linked").alias("linked"))
 
 
-def audit(classes: DataFrame, components: DataFrame, threshold: float) -> float:
-    """The share of AUDITED vectors' links, found by comparison with all vectors, that lie within components."""
-    placed = classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "class_id", "vector", F.coalesce("component", "class_id").alias("component")
-    )
-    sample = placed.orderBy(F.xxhash64("class_id", F.lit(9))).limit(AUDITED).toPandas()
-    lengths = sample["vector"].map(len).to_numpy()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in by_length(batch.column(1)):
-                part = batch.take(pa.array(rows))
-                vectors = unit(matrix(part.column(1)))
-                asked = sample[lengths == vectors.shape[1]]
-                if len(asked):
-                    linked = unit(np.stack(asked["vector"])) @ vectors.T >= threshold
-                    linked &= asked["class_id"].to_numpy()[:, None] != part.column(0).to_numpy()
-                    same = asked["component"].to_numpy()[:, None] == part.column(2).to_numpy()
-                    yield pa.RecordBatch.from_arrays([pa.array([int(linked.sum())]), pa.array([int((linked & same).sum())])], ["links", "found"])
-
-    links, found = placed.mapInArrow(compare, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+def link_components(classes: DataFrame, threshold: float) -> DataFrame:
+    """(node, component) of all classes that have links."""
+    count, seed = classes.count(), 0
+    compared = compare_cells(classes.withColumn("component", F.lit(None).cast("long")), count, threshold, seed, threshold - SLACK)
+    graph = refine(compared.filter("cosine is not null"), classes, threshold - SLACK)
+    ties = compared.filter("cosine is null").unionByName(graph.filter(F.col("cosine") >= threshold)).select("a", "b")
+    while True:
+        components = stored(connected_components(ties), "components")
+        placed = classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
+        seed += 1
+        missed = compare_cells(placed.withColumn("component", F.coalesce("component", "class_id")), count, threshold, seed)
+        if missed.isEmpty():
+            return components
+        ties = components.toDF("a", "b").unionByName(missed.select("a", "b"))
 
 
 def similar_vectors(
@@ -167,15 +191,7 @@ def similar_vectors(
         F.count("*").alias("rows"), F.min("vec_id").alias("least"), F.first("vector").alias("vector")
     )
     classes = stored(classes, "classes")
-    count, least = classes.count(), threshold - SLACK
-    graph, seed = None, 0
-    while True:
-        start = plane_neighbours(classes, count, least, seed)
-        graph = refine(start if graph is None else graph.unionByName(start), classes, least)
-        components = stored(connected_components(graph.filter(F.col("cosine") >= threshold).select("a", "b")), "components")
-        if audit(classes, components, threshold) >= RECALL:
-            break
-        seed += 1
+    components = link_components(classes, threshold)
     linked = count_links(classes, components, threshold)
     grouped = classes.select("class_id", "rows", "least").join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "class_id"))

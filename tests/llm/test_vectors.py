@@ -45,6 +45,16 @@ def test_groups_equal_all_pairs(spark, vectors, block, monkeypatch):
     assert len(found) == len(wanted) and all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_groups_with_many_near_copies_are_joined(spark):
+    """Two groups of twelve near copies, linked with each other, beside a much larger group."""
+    rng = np.random.default_rng(4)
+    one, two, far = np.eye(16)[0], 0.97 * np.eye(16)[0] + np.sqrt(1 - 0.97**2) * np.eye(16)[1], np.eye(16)[2]
+    points = [centre + 1e-4 * rng.standard_normal(16) for centre, size in ((one, 12), (two, 12), (far, 800)) for _ in range(size)]
+    found = similar_vectors.similar_vectors(frame(spark, [(i, point.tolist()) for i, point in enumerate(points)])).collect()
+    assert {(r.component_id, r.n_links) for r in found if r.vec_id < 24} == {(0, 23)}
+    assert {(r.component_id, r.n_links) for r in found if r.vec_id >= 24} == {(24, 799)}
+
+
 @pytest.mark.parametrize("leaf, block", [(256, 16_384), (8, 64)])
 def test_search_equals_all_scores(spark, vectors, leaf, block, monkeypatch):
     monkeypatch.setattr(top_k, "LEAF", leaf)
