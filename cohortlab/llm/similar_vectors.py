@@ -4,8 +4,8 @@
 2. Random planes cut the space into cells, in several tables. All vectors of a cell are compared: their nearest ones start
    a neighbour graph, and ties connect all that links connect within the cell, however many links a vector has.
 3. Each round proposes the neighbours of neighbours and keeps the nearest ones, until the graph stops improving.
-4. Ties and the graph's links give components. Tables of new planes look for links between components, which are joined,
-   until none is left.
+4. Ties and the graph's links give components. Tables of new planes check all links that they hold, and join components
+   with links between them, until none is left. The number of tables grows with the planes that larger inputs need.
 5. Blocks of vectors count all links within each component exactly.
 """
 
@@ -25,7 +25,9 @@ from cohortlab.llm.vectors import by_length, matrix, unit, usable, vector_rows
 NEIGHBOURS = 8
 #: Neighbours further than this below the threshold lead to no links and are not kept.
 SLACK = 0.2
-TABLES, CELL_ROWS, PART_ROWS, BLOCK_ROWS = 16, 128, 1024, 2048
+CELL_ROWS, PART_ROWS, BLOCK_ROWS = 128, 1024, 2048
+#: Tables at least, and the largest chance that two vectors linked at the threshold share no cell of any table.
+TABLES, MISSED = 16, 1e-4
 EDGE_SCHEMA = "a long, b long, cosine double"
 
 
@@ -33,6 +35,19 @@ def edge_batch(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine)], ["a", "b", "cosine"])
 
 
+def planes_and_tables(count: int, threshold: float) -> tuple[int, int]:
+    """Planes per table for cells of about CELL_ROWS vectors, and as many tables as keep the chance to miss a link at MISSED.
+
+    No planes and one table, which compares all vectors, where that is less work.
+    """
+    planes = max(1, int(np.ceil(np.log2(max(count, 2) / CELL_ROWS))))
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** planes
+    if together * 2**planes <= 1:
+        return 0, 1
+    tables = max(TABLES, int(np.ceil(np.log(MISSED) / np.log1p(-min(together, 0.999)))))
+    return (planes, tables) if tables < 2**planes else (0, 1)
+
+
 def spanning_ties(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows that connect the same rows as the symmetric matrix `linked` does, one less than rows in each group."""
     open_, ones, others = linked.any(1), [], []
@@ -53,16 +68,16 @@ def compare_cells(classes: DataFrame, count: int, threshold: float, seed: int, l
     Rows without a cosine are ties: pairs connected by links. Classes with a component get ties to other components only.
     With `least`, up to NEIGHBOURS near vectors for each are added, with their cosines.
     """
-    planes = max(1, int(np.ceil(np.log2(max(count, 2) / CELL_ROWS))))
+    planes, tables = planes_and_tables(count, threshold)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in by_length(batch.column("vector")):
                 part = batch.take(pa.array(rows))
                 vectors = matrix(part.column("vector"))
-                for table in range(TABLES):
+                for table in range(tables):
                     normals = np.random.default_rng([seed, table, vectors.shape[1]]).standard_normal((vectors.shape[1], planes))
-                    cells = (vectors @ normals > 0) @ (1 << np.arange(planes)) * TABLES + table
+                    cells = (vectors @ normals > 0) @ (1 << np.arange(planes)) * tables + table
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells)], [*part.schema.names, "cell"])
 
     coded = classes.select("class_id", "component", "vector").mapInArrow(code, "class_id long, component long, vector array<double>, cell long")

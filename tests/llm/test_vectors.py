@@ -55,6 +55,13 @@ def test_groups_with_many_near_copies_are_joined(spark):
     assert {(r.component_id, r.n_links) for r in found if r.vec_id >= 24} == {(24, 799)}
 
 
+@pytest.mark.parametrize("count", [10**4, 10**6, 10**8])
+def test_tables_hold_lone_links_at_any_size(count):
+    planes, tables = similar_vectors.planes_and_tables(count, 0.95)
+    assert (1 - (1 - np.arccos(0.95) / np.pi) ** planes) ** tables <= 1e-4
+    assert count / 2**planes <= 128
+
+
 @pytest.mark.parametrize("leaf, block", [(256, 16_384), (8, 64)])
 def test_search_equals_all_scores(spark, vectors, leaf, block, monkeypatch):
     monkeypatch.setattr(top_k, "LEAF", leaf)
