@@ -52,7 +52,7 @@ RULES = [
 ]
 #: Rules that a longer one contains, by licence: the longer one's licence alone is reported.
 REPLACED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
-#: Every known sentence has one of these parts; other sentences are not brought into normal form.
+#: Every known sentence has one of these parts; texts without any are not brought into normal form.
 CUES = ("licens", "permission", "copyright", "redistribut", "warrant")
 
 
@@ -60,20 +60,30 @@ def normal_form(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
 
 
+def marked_form(text: Column) -> Column:
+    """Normal form of a text with marks in capitals: S where a sentence ends, L at line breaks, semicolons and colons."""
+    text = F.regexp_replace(F.concat(F.lit("\n\n"), F.lower(text), F.lit("\n\n")), r"[.!?](?=\s)|\n[^a-z0-9\n]*(?=\n)", " S ")
+    return F.regexp_replace(F.regexp_replace(text, r"[;:](?=\s)|\n", " L "), "[^a-z0-9SL]+", " ")
+
+
+#: Known sentences in marked form: between two marks, with any number of L between their words.
+KNOWN = "(?<=[SL] )(" + "|".join(s.replace(" ", "(?: L)* ") for s in sorted(SENTENCES, key=len, reverse=True)) + ")(?= [SL])"
+
+
 def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Name the licences of every text: doc_id, sentence_ids (known sentences in order), licenses (sorted names).
 
-    Sentences end at line breaks and at full stops, exclamation and question marks or semicolons before white space; marks
-    within a sentence don't count. Texts without known sentences, null ones included, get empty arrays. Each row stands
-    for itself, whatever others have its id. An empty table gives an empty result. Other columns are not read.
+    Sentences end at blank lines and at full stops, exclamation and question marks before white space. They may be wrapped
+    over lines, with or without comment signs, and may also start or end at a line break, semicolon or colon; other marks
+    don't count. Texts without known sentences, null ones included, get empty arrays. Each row stands for itself, whatever
+    others have its id. An empty table gives an empty result. Other columns are not read.
     """
     ids = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    sentences = F.split(F.coalesce(F.col("text"), F.lit("")), r"\s*\n\s*|(?<=[.!?;:])\s+")
-    has_cue = lambda sentence: F.exists(F.array(*map(F.lit, CUES)), lambda cue: F.contains(F.lower(sentence), cue))
     some_cue = F.lit(False)
     for cue in CUES:
         some_cue |= F.contains(F.lower(F.col("text")), F.lit(cue))
-    known = F.filter(F.transform(F.filter(sentences, has_cue), lambda s: F.try_element_at(ids, normal_form(s))), lambda i: i.isNotNull())
+    matches = F.regexp_extract_all(marked_form(F.col("text")), F.lit(KNOWN), F.lit(1))
+    known = F.transform(matches, lambda s: F.try_element_at(ids, F.regexp_replace(s, " L", "")))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matched = [F.when(F.contains(sequence, F.lit(f" {' '.join(parts)} ")), F.lit(name)) for name, parts in RULES]
     found = F.array_sort(F.array_distinct(F.array_compact(F.array(*matched))))

@@ -66,6 +66,68 @@ def test_licence_rules(spark):
     assert [found[i] for i in range(8)] == [["MIT"], ["Apache-2.0", "GPL-3.0"], ["BSD-3-Clause"], [], ["BSD-2-Clause"], [], [], []]
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSEMENT = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL = """This program is free software%s you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation%s either version %d of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+def test_wrapped_licence_texts(spark):
+    gpl2, gpl3 = GPL % (";", ";", 2), GPL % (":", ",", 3)
+    comment = lambda text, sign: "".join(f"{sign} {line}\n" for line in text.splitlines())
+    texts = [MIT, BSD, BSD + ENDORSEMENT, gpl2, gpl3, APACHE, comment(gpl3, "#"), comment(MIT, " *"), MIT.replace("\n", "\r\n"), "Title\nReleased under the MIT License\nmore words"]
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(frame(spark, texts)).collect()}
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-or-later", "GPL-3.0-or-later", "Apache-2.0", "GPL-3.0-or-later", "MIT", "MIT", "MIT"]
+    assert [found[i] for i in range(len(texts))] == [[name] for name in names]
+
+
 def test_known_sentences_are_in_normal_form(spark):
     rows = spark.createDataFrame([(s,) for s in licenses.SENTENCES], "s string")
     assert rows.filter(licenses.normal_form(rows.s) != rows.s).count() == 0
