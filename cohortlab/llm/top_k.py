@@ -60,7 +60,7 @@ def cover_tree(points: np.ndarray, rows: np.ndarray, centre: np.ndarray | None =
 
 
 class Search:
-    """The best k candidates of each query, by score and then by smaller id."""
+    """The best k candidates of each query, by score and then by smaller id. An id counts once, by its best vector."""
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> None:
         self.queries, self.query_ids, self.points, self.ids, self.k = queries, query_ids, points, ids, k
@@ -72,14 +72,22 @@ class Search:
             return
         scores = self.queries[queries] @ self.points[rows].T
         scores[self.query_ids[queries][:, None] == self.ids[rows]] = -np.inf
+        ids = np.unique(self.ids[rows])
+        if len(ids) < len(rows):
+            order = np.argsort(self.ids[rows], kind="stable")
+            scores = np.maximum.reduceat(scores[:, order], np.searchsorted(self.ids[rows][order], ids), axis=1)
+        else:
+            ids = self.ids[rows]
         better = scores >= np.maximum(self.scores[queries, -1], np.finfo(float).min)[:, None]
-        if len(rows) > self.k:
+        if len(ids) > self.k:
             better &= scores >= np.partition(scores, -self.k, axis=1)[:, -self.k, None]
         for at in np.flatnonzero(better.any(1)):
             query, hits = queries[at], np.flatnonzero(better[at])
-            both = np.concatenate([self.scores[query], scores[at, hits]]), np.concatenate([self.found[query], self.ids[rows[hits]]])
-            order = np.lexsort((both[1], -both[0]))[: self.k]
-            self.scores[query], self.found[query] = both[0][order], both[1][order]
+            both = np.concatenate([self.scores[query], scores[at, hits]]), np.concatenate([self.found[query], ids[hits]])
+            order = np.lexsort((both[1], -both[0]))
+            order = order[np.sort(np.unique(both[1][order], return_index=True)[1])][: self.k]
+            self.scores[query], self.found[query] = -np.inf, np.iinfo(np.int64).max
+            self.scores[query, : len(order)], self.found[query, : len(order)] = both[0][order], both[1][order]
 
     def run(self, query: Node, other: Node) -> None:
         """Compare all points below two nodes, the most promising pairs first."""

@@ -82,3 +82,12 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_vectors.similar_vectors(empty).count() == 0
     assert top_k.top_k(empty, empty).count() == 0
+
+
+def test_repeated_neighbours_count_once(spark, monkeypatch):
+    """The nearest vector is there eight times, and another id has six different vectors among the best."""
+    monkeypatch.setattr(top_k, "LEAF", 4)
+    rows = [(0, [1.0, 0.0]), *[(1, [9.0, 0.0])] * 8, *[(2, [8.0 - i / 8, 0.0]) for i in range(6)], *[(i, [8.0 - i, 0.0]) for i in range(3, 8)]]
+    table = frame(spark, rows)
+    found = top_k.top_k(table, table.filter("vec_id = 0"), scale=8).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 576), (2, 512), (3, 320), (4, 256), (5, 192)]
