@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import (
     byte_bpe,
+    filter_audit,
     licenses,
     near_copies,
     packing,
@@ -97,3 +98,8 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.95 or more."""
     return similar_vectors.similar_vectors(embeddings(spark, folder))
+
+
+def audit_quality_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
