@@ -12,6 +12,7 @@ from cohortlab.llm import (
     near_copies,
     packing,
     passages,
+    personal_data,
     similar_vectors,
     token_counts,
     token_store,
@@ -103,3 +104,15 @@ def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def audit_quality_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five quality filters removes per source, in every order of the filters."""
     return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Certain personal data of every document, counted by kind, and the places of all that was found."""
+    found = personal_data.personal_data(documents(spark, folder))
+    certain = F.filter("spans", lambda span: span.certain)
+    places = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.stop)), ",")
+    kinds = F.transform(certain, lambda span: span.kind)
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS
+    ]
+    return found.select("doc_id", *counts, F.sha2(places(certain), 256).alias("base_sha256"), places("spans").alias("spans"))
