@@ -37,12 +37,13 @@ def repeated_texts(rows: DataFrame) -> DataFrame:
     """The rows (doc_id, part, hash, text) whose text a smaller doc_id has too, without their texts.
 
     Only texts whose hash occurs under several ids are compared. A text's smallest id stands for all its copies, so no row
-    meets more than one other.
+    meets more than one other. These are stored: adaptive execution splits the rows of a text with very many copies only if the
+    other side of the join is not grouped in the same stage.
     """
     ids = rows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     several = stored(ids.filter("least < most").select("hash"), "repeated-hashes")
     copies = rows.join(bounded_broadcast(several), "hash", "left_semi")
-    first = copies.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"))
+    first = stored(copies.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id")), "first-copies")
     same = (copies.hash == first.hash) & (copies.text == first.text) & (first.first_id < copies.doc_id)
     return copies.join(first, same, "left_semi").select("doc_id", "part", "hash")
 

@@ -19,5 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_snapshot(df, new_folder(df.sparkSession, name))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that new_folder() named in this run, once no later step reads it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
