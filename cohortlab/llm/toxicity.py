@@ -1,20 +1,22 @@
 """Toxicity of texts by a weighted grammar over clauses.
 
 The insult lexicon is learned: word stems that labelled toxic documents use far more than others. Five small transducers
-read a clause word by word and are composed into one machine: insults and threats give their weights, and the negation,
-reported-speech and target transducers decide which kind of match they count as. A logistic model over the kinds, fitted
-on the same labelled rows, turns a document's matched clauses into a score.
+read a clause word by word and are composed into one machine: does it insult, and someone who is addressed; does it threaten,
+with an intention and a target; is that negated or reported; is anyone meant. The state in which the machine ends is the kind
+of the clause. A logistic model over the kinds, fitted on the same labelled rows, turns a document's matched clauses into a
+score.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ SAMPLE_ROWS, LEXICON_STEMS = 20_000, 4_000
 NEGATIONS = "not no never isn't aren't don't ne pas jamais nicht kein keine nie nunca jamás".split()
 REPORTS = "said says wrote writes called quoted claimed dit écrit sagte schrieb dijo escribió".split()
 TARGETS = "you your you're u they he she vous tu ton toi du dich ihr euch dein tú usted ustedes".split()
-#: Stems of threats; their lengths in bytes are stem lengths.
-THREATS = "kill murder strangle destroy smash stab töten zerstör frapper égorger matar golpear".split()
-CLAUSE_END = re.compile(rb"[.!?;:,\n]")
+INTENTS = "will gonna going i'll we'll werde werden wir vais allons voy vamos".split()
+#: Stems of harm that a threat announces; their lengths in bytes are stem lengths.
+HARMS = "kill murder strangle destroy smash stab töten zerstör frapper égorger matar golpear".split()
+CLAUSE_ENDS = np.isin(np.arange(256), [*b".!?;:,\n"])
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -62,13 +65,26 @@ def word_stem(word: str) -> int:
     return hashes[0]
 
 
-# The grammar. Each transducer maps (state, tag) to a state; a tag is the class of a word.
-TAGS = ("other", "negation", "report", "target", "insult", "threat")
+# The grammar. Each transducer maps (state, tag) to a state; a tag is the class of a word. Other tags leave the state as it is.
+TAGS = ("other", "negation", "report", "target", "intent", "insult", "harm")
+MATCHES = ("insult", "harm")
+
+
+def negation(state: int, tag: str) -> int:
+    """A negation reaches over the next three words (states 3 to 1); 4: it reached a match."""
+    if state == 4 or state and tag in MATCHES:
+        return 4
+    return 3 if tag == "negation" else max(0, state - 1)
+
+
 TRANSDUCERS = {
-    # a negation reaches over the next three words
-    "negation": {(s, tag): 3 if tag == "negation" else max(0, s - 1) for s in range(4) for tag in TAGS},
+    "negation": {(s, tag): negation(s, tag) for s in range(5) for tag in TAGS},
     "report": {(s, tag): int(s or tag == "report") for s in range(2) for tag in TAGS},
     "target": {(s, tag): int(s or tag == "target") for s in range(2) for tag in TAGS},
+    # 1: someone is addressed, 2: an insult, 3: an insult for someone addressed
+    "insult": {(s, tag): s | {"target": 1, "insult": 2}.get(tag, 0) for s in range(4) for tag in TAGS},
+    # 1: an intention, 2: harm, 3: intended harm, 4: intended harm to someone
+    "threat": {(s, tag): {(0, "intent"): 1, (0, "harm"): 2, (1, "harm"): 3, (3, "target"): 4}.get((s, tag), s) for s in range(5) for tag in TAGS},
 }
 
 
@@ -86,25 +102,30 @@ def composed() -> dict[tuple[tuple[int, ...], str], tuple[int, ...]]:
 
 
 MACHINE = composed()
-#: What a match counts as: (insult or threat, negated, reported, with a target in its clause).
-KINDS = [*product(("insult", "threat"), (False, True), (False, True), (False, True))]
+
+
+def kind_of(state: tuple[int, ...]) -> tuple[str, bool, bool, bool] | None:
+    """(what the clause does, negated, reported, with a target), or None without a match."""
+    negated, reported, target, insult, threat = state
+    what = ("", "", "harm", "intended harm", "threat")[threat] or ("", "", "insult", "aimed insult")[insult]
+    return (what, negated == 4, bool(reported), bool(target)) if what else None
+
+
+KINDS = sorted({kind for state, _ in MACHINE if (kind := kind_of(state))})
+KIND_NUMBERS = {state: KINDS.index(kind) for state, _ in MACHINE if (kind := kind_of(state))}
 FIXED_TAGS = {
-    word.encode(): tag for tag, words in (("negation", NEGATIONS), ("report", REPORTS), ("target", TARGETS)) for word in words
+    word.encode(): tag
+    for tag, words in (("negation", NEGATIONS), ("report", REPORTS), ("target", TARGETS), ("intent", INTENTS))
+    for word in words
 }
 
 
-def clause_matches(words: list[tuple[str, float]]) -> dict[int, float]:
-    """Weight by kind of one clause, given the tag and weight of each of its words."""
-    state, found = (0,) * len(TRANSDUCERS), []
-    for tag, weight in words:
-        if tag in ("insult", "threat"):
-            found.append((tag, state[0] > 0, weight))
+def clause_kind(tags: Iterable[str]) -> int | None:
+    """The number of a clause's kind, given the tags of its words."""
+    state = (0,) * len(TRANSDUCERS)
+    for tag in tags:
         state = MACHINE[state, tag]
-    weights: dict[int, float] = {}
-    for tag, negated, weight in found:
-        kind = KINDS.index((tag, negated, state[1] > 0, state[2] > 0))
-        weights[kind] = weights.get(kind, 0.0) + weight
-    return weights
+    return KIND_NUMBERS.get(state)
 
 
 @dataclass
@@ -117,7 +138,7 @@ class Lexicon:
 
     @classmethod
     def of(cls, learned: list[tuple[int, float]]) -> Lexicon:
-        entries = {word_stem(word): (1.0, True) for word in THREATS} | {stem: (w, False) for stem, w in learned}
+        entries = {word_stem(word): (1.0, True) for word in HARMS} | {stem: (w, False) for stem, w in learned}
         stems = np.array(sorted(entries), np.uint64)
         weights, threats = zip(*(entries[int(stem)] for stem in stems))
         return cls(stems, np.array(weights), np.array(threats))
@@ -134,23 +155,17 @@ class Lexicon:
             weight[at[more]], threat[at[more]] = self.weights[place[more]], self.threats[place[more]]
         sums = np.zeros((len(texts), len(KINDS)))
         matched = np.flatnonzero(weight)
-        owners = np.searchsorted(words.bounds, matched, "right") - 1
-        starts = words.starts[matched] if len(matched) else matched
-        tags = {int(at): ("threat" if threat[i] else "insult", float(weight[i])) for at, i in zip(starts, matched)}
-        offsets = np.concatenate([[0], np.cumsum([len((t.as_py() or "").encode()) for t in texts])]) if len(matched) else None
-        done = -1
-        for at, owner in zip(starts.tolist(), owners.tolist()):
-            if at < done:
-                continue  # its clause has been read
-            data, first = words.data, int(offsets[owner])
-            before = data[max(first, at - 400) : at].tobytes()
-            begin = at - len(before) + max((m.end() for m in CLAUSE_END.finditer(before)), default=0)
-            after = data[at : min(int(offsets[owner + 1]), at + 400)].tobytes()
-            stop = CLAUSE_END.search(after)
-            done = at + (stop.start() if stop else len(after))
-            clause = data[begin:done].tobytes()
-            tagged = [tags.get(begin + m.start()) or (FIXED_TAGS.get(m[0].lower(), "other"), 0.0) for m in WORD.finditer(clause)]
-            for kind, value in clause_matches(tagged).items():
+        if len(matched):
+            starts = words.starts[matched]
+            tags = {int(at): "harm" if threat[i] else "insult" for at, i in zip(starts, matched)}
+            lengths = pc.binary_length(texts.cast(pa.large_string())).fill_null(0).to_numpy()
+            borders = np.unique(np.concatenate([np.flatnonzero(CLAUSE_ENDS[words.data]) + 1, np.cumsum(lengths) - lengths, [len(words.data)]]))
+            clauses, which = np.unique(np.searchsorted(borders, starts, "right") - 1, return_inverse=True)
+            weights = np.bincount(which, weight[matched])
+            owners = np.searchsorted(np.cumsum(lengths), borders[clauses], "right")
+            for begin, end, owner, value in zip(borders[clauses].tolist(), borders[clauses + 1].tolist(), owners.tolist(), weights.tolist()):
+                clause = WORD.finditer(words.data[begin:end].tobytes().rstrip(b".!?;:,\n"))
+                kind = clause_kind(tags.get(begin + m.start()) or FIXED_TAGS.get(m[0].lower(), "other") for m in clause)
                 sums[owner, kind] += value
         sums = np.concatenate([sums, sums.sum(1, keepdims=True)], 1)  # for kinds that the labelled rows lack
         sizes = np.maximum(np.diff(words.bounds), 20)[:, None]
@@ -173,7 +188,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """Labelled texts with one of each group of near copies, found by four independent minima of their shingles."""
+    """Labelled texts without near copies: of texts that share three of four independent minima of their shingles, one stays."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,8 +203,8 @@ def without_copies(rows: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([texts.cast(pa.string()), batch.column(1).slice(first, len(texts)), *columns], ["text", "toxic", "m0", "m1", "m2", "m3"])
 
     signed = rows.mapInArrow(sign, "text string, toxic int, m0 long, m1 long, m2 long, m3 long")
-    for name in ("m0", "m1", "m2", "m3"):
-        signed = signed.dropDuplicates([name])
+    for shared in combinations(("m0", "m1", "m2", "m3"), 3):
+        signed = signed.groupBy(*shared).agg(F.min(F.struct("m0", "m1", "m2", "m3", "text", "toxic")).alias("first")).select("first.*")
     return signed.orderBy("m0", "m1").limit(SAMPLE_ROWS).select("text", "toxic")
 
 
@@ -239,7 +254,7 @@ def score_texts(
     """Score every text: doc_id, score (0 to 1, higher: more likely toxic), predicted (1 if score >= threshold).
 
     labelled: (text, toxic 0 or 1) to learn from; rows with other labels are left out, and of the rest SAMPLE_ROWS at most
-    are taken, near copies once. Without any, only threats are known. Null and empty texts get the score of a text without
+    are taken, near copies once. Without any, only harm is known. Null and empty texts get the score of a text without
     matches. Rows that repeat an id are scored each; null ids stay null. An empty table gives an empty result. Other
     columns are not read.
     """
