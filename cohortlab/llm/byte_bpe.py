@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space that follows other text. ASCII is enough: fewer places only make windows longer.
-BORDER = re.compile(r"(?<=[!-~])[ \n]")
-LEAF_CHARS, LEAF_IDS = 8192, 8192
+#: White space that follows other text, in any script.
+BORDER = re.compile(r"(?<=\S)[ \n]")
+LEAF_CHARS, LEAF_IDS = 256, 256
 
 
 class ByteBpe:
