@@ -10,8 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlab.llm.storage import shuffle_partitions
 from cohortlab.llm.words import chunks, mix, runs_of, words_of
@@ -129,33 +131,40 @@ def cut(text: str | None, repeated: bytes | None, size: int) -> tuple[int, list[
 
 
 def remove_passages(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50, with_rows: bool = False
 ) -> DataFrame:
     """Remove every word covered by a window of `size` words that also starts in a document with a smaller id.
 
     One row per input row: doc_id, n_words, n_removed, removed (maximal intervals of word numbers, both ends included) and
     kept (the other words, joined by one space). Windows are judged on the input. A null text has no words. Rows that
     repeat an id count as one document and lose nothing to each other. Rows without an id are kept whole and take nothing
-    from others. An empty table gives an empty result. Other columns are not read.
+    from others. An empty table gives an empty result. Other columns are not read, unless `with_rows` asks for the input row
+    as a further column `row`: texts are then shuffled no more often than without it.
     """
+    row = F.struct(*docs.columns) if with_rows else F.struct(F.col(text_column).alias("text"))
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     repeated = repeated_windows(source, size, shuffle_partitions(docs.sparkSession))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), row.alias("row"))
+    at = docs.columns.index(text_column) if with_rows else 0
+    schema = StructType.fromDDL(RESULT_SCHEMA)
+    if with_rows:
+        schema = schema.add("row", rows.schema["row"].dataType)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                done = [cut(text, known, size) for text, known in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+                texts = pc.struct_field(part.column(1), at)
+                done = [cut(text, known, size) for text, known in zip(texts.cast(pa.string()).to_pylist(), part.column(2).to_pylist())]
                 spans = [[{"first": a, "last": b} for a, b in x[1]] for x in done]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        pa.array([x[0] for x in done], pa.int64()),
-                        pa.array([sum(b - a + 1 for a, b in x[1]) for x in done], pa.int64()),
-                        pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                        pa.array([x[2] for x in done], pa.string()),
-                    ],
-                    ["doc_id", "n_words", "n_removed", "removed", "kept"],
-                )
-
-    return source.join(repeated, "doc_id", "left").select("doc_id", "text", "windows").mapInArrow(finish, RESULT_SCHEMA)
+                columns = [
+                    part.column(0),
+                    pa.array([x[0] for x in done], pa.int64()),
+                    pa.array([sum(b - a + 1 for a, b in x[1]) for x in done], pa.int64()),
+                    pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
+                    pa.array([x[2] for x in done], pa.string()),
+                    part.column(1),
+                ]
+                yield pa.RecordBatch.from_arrays(columns[: len(schema)], schema.names)
+
+    return rows.join(repeated, "doc_id", "left").select("doc_id", "row", "windows").mapInArrow(finish, schema)

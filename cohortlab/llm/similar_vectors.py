@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,10 @@ from cohortlab.llm.components import connected_components
 from cohortlab.llm.storage import stored
 from cohortlab.llm.vectors import by_length, matrix, unit, usable, vector_rows
 
-NEIGHBOURS = 8
+log = logging.getLogger("cohortlab.vectors")
+
+#: Nearest vectors in a list, and in one that is full of links.
+NEIGHBOURS, MOST_NEIGHBOURS = 8, 16
 #: Neighbours further than this below the threshold lead to no links and are not kept.
 SLACK = 0.2
 CELL_ROWS, PART_ROWS, BLOCK_ROWS = 128, 1024, 2048
@@ -38,14 +42,13 @@ def edge_batch(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBat
 def planes_and_tables(count: int, threshold: float) -> tuple[int, int]:
     """Planes per table for cells of about CELL_ROWS vectors, and as many tables as keep the chance to miss a link at MISSED.
 
-    No planes and one table, which compares all vectors, where that is less work.
+    No planes and one table, which compares all vectors, for thresholds so low that planes do not tell links from others.
     """
     planes = max(1, int(np.ceil(np.log2(max(count, 2) / CELL_ROWS))))
     together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** planes
     if together * 2**planes <= 1:
         return 0, 1
-    tables = max(TABLES, int(np.ceil(np.log(MISSED) / np.log1p(-min(together, 0.999)))))
-    return (planes, tables) if tables < 2**planes else (0, 1)
+    return planes, max(TABLES, int(np.ceil(np.log(MISSED) / np.log1p(-min(together, 0.999)))))
 
 
 def spanning_ties(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,13 +116,15 @@ def compare_cells(classes: DataFrame, count: int, threshold: float, seed: int, l
     return stored(dealt.groupBy("cell", "length", "one", "two").applyInArrow(compare, EDGE_SCHEMA), "compared")
 
 
-def nearest(edges: DataFrame) -> DataFrame:
+def nearest(edges: DataFrame, threshold: float) -> DataFrame:
+    """The NEIGHBOURS nearest vectors of each; a list that links fill is enlarged by further links."""
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
     once = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return once.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= NEIGHBOURS).drop("rank")
+    size = F.when(F.col("cosine") >= threshold, MOST_NEIGHBOURS).otherwise(NEIGHBOURS)
+    return once.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= size).drop("rank")
 
 
-def refine(graph: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+def refine(graph: DataFrame, classes: DataFrame, least: float, threshold: float) -> DataFrame:
     """NN-descent: neighbours of neighbours replace further ones until the graph is stable."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +138,7 @@ def refine(graph: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
     vectors, last = classes.select("class_id", "vector"), None
     while True:
-        graph = stored(nearest(graph), "neighbours")
+        graph = stored(nearest(graph, threshold), "neighbours")
         now = graph.agg(F.count("*"), F.coalesce(F.sum("cosine"), F.lit(0.0))).first()
         if last and now[0] <= last[0] * 1.001 and now[1] <= last[1] * 1.001:
             return graph
@@ -177,14 +182,16 @@ def link_components(classes: DataFrame, threshold: float) -> DataFrame:
     """(node, component) of all classes that have links."""
     count, seed = classes.count(), 0
     compared = compare_cells(classes.withColumn("component", F.lit(None).cast("long")), count, threshold, seed, threshold - SLACK)
-    graph = refine(compared.filter("cosine is not null"), classes, threshold - SLACK)
+    graph = refine(compared.filter("cosine is not null"), classes, threshold - SLACK, threshold)
     ties = compared.filter("cosine is null").unionByName(graph.filter(F.col("cosine") >= threshold)).select("a", "b")
     while True:
         components = stored(connected_components(ties), "components")
         placed = classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
         seed += 1
         missed = compare_cells(placed.withColumn("component", F.coalesce("component", "class_id")), count, threshold, seed)
-        if missed.isEmpty():
+        joined, lost = components.filter("node != component").count(), missed.count()
+        log.info("audit %d: recall %.5f of the links that groups need", seed, joined / max(joined + lost, 1))
+        if not lost:
             return components
         ties = components.toDF("a", "b").unionByName(missed.select("a", "b"))
 

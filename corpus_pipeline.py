@@ -38,12 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document has. Texts without any stay as they are."""
-    cut = passages.remove_passages(docs).filter("n_removed > 0").select("doc_id", F.col("kept").alias("cut_text")).dropDuplicates(["doc_id"])
-    text = F.coalesce("cut_text", "text")
-    changed = docs.join(cut, "doc_id", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return changed.select(docs.columns)
+    found = passages.remove_passages(docs, with_rows=True)
+    new = {"text": F.col("kept"), "n_chars": F.length("kept")}
+    return found.select(
+        *[F.when(F.col("n_removed") > 0, new[name]).otherwise(F.col("row")[name]).alias(name) if name in new else F.col("row")[name].alias(name) for name in docs.columns]
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -27,13 +28,32 @@ def test_held_out_labels_are_predicted(spark, data_root):
     assert sum(r.predicted for r in toxic) / len(toxic) > 0.9
 
 
-def test_composed_transducers_tell_kinds_of_matches():
-    kind = lambda *words: [toxicity.KINDS[k] for k in toxicity.clause_matches([*words])]
-    insult, other = ("insult", 1.0), ("other", 0.0)
-    assert kind(other, insult) == [("insult", False, False, False)]
-    assert kind(("negation", 0.0), other, insult) == [("insult", True, False, False)]
-    assert kind(("negation", 0.0), other, other, other, insult) == [("insult", False, False, False)]
-    assert kind(("report", 0.0), ("threat", 1.0), ("target", 0.0)) == [("threat", False, True, True)]
+def test_composed_transducers_tell_kinds_of_clauses():
+    kind = lambda text: toxicity.KINDS[toxicity.clause_kind(text.split())]
+    assert kind("other insult") == ("insult", False, False, False)
+    assert kind("target other insult") == kind("insult target") == ("aimed insult", False, False, True)
+    assert kind("negation other insult") == ("insult", True, False, False)
+    assert kind("negation other other other insult") == ("insult", False, False, False)
+    assert kind("harm target") == ("harm", False, False, True)
+    assert kind("intent harm other") == ("intended harm", False, False, False)
+    assert kind("report intent other harm target") == ("threat", False, True, True)
+    assert toxicity.clause_kind(["target", "intent"]) is None
+
+
+def test_clauses_are_read_whole_and_once():
+    """Made-up threats with a hundred words in each gap, and three in one clause, among other texts."""
+    gap = " word" * 100
+    texts = [f"nothing. he said{gap} kill{gap} you", None, "kill kill kill you, fine", "i will kill you. kill", ""]
+    features = toxicity.Lexicon.of([]).features(pa.array(texts, pa.large_string()))
+    weights = np.expm1(features[:, : len(toxicity.KINDS)]).round(6)
+    found = [{toxicity.KINDS[i]: row[i] for i in np.flatnonzero(row)} for row in weights]
+    assert found == [
+        {("harm", False, True, True): 1},
+        {},
+        {("harm", False, False, True): 3},
+        {("threat", False, False, True): 1, ("harm", False, False, False): 1},
+        {},
+    ]
 
 
 def test_odd_texts_are_scored(spark):
@@ -135,6 +155,39 @@ def test_known_sentences_are_in_normal_form(spark):
     assert {part for _, parts in licenses.RULES for part in parts} == set(licenses.SENTENCES.values())
 
 
+def test_each_stage_removes_what_it_should(spark, tmp_path):
+    """Made-up documents: toxic ones share one telling word."""
+    rng = np.random.default_rng(7)
+    prose = lambda n: " ".join(f"word{x}" for x in rng.integers(0, 5000, n))
+    passage = prose(70)
+    texts = {i: f"{prose(60)}. you {'zorgblat' * (i % 3 == 0)} {prose(20)}" for i in range(150)}
+    texts |= {200: "you zorgblat. " + prose(90), 201: prose(300), 203: f"{prose(40)} {passage} {prose(30)}", 204: f"{prose(50)} {passage}", 205: None, 206: ""}
+    texts[202] = texts[201] + " end"
+    rows = [(i, text, "en", "src", len(text or ""), i * 2) for i, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, kept long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(150)], "doc_id long, quality long, toxic long")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    left = [docs]
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left.append(stage(spark, left[-1], str(tmp_path)))
+    ids = [{r.doc_id for r in found.select("doc_id").collect()} for found in left]
+    assert ids[0] - ids[1] == {200, *range(0, 150, 3)}
+    assert ids[1] - ids[2] in ({201}, {202}, {201, 205}, {202, 205}, {201, 206}, {202, 206})
+    assert ids[3] == ids[2]
+    cut = {r.doc_id: r for r in left[3].collect()}
+    assert cut[204].text == " ".join(texts[204].split()[:50]) and cut[204].n_chars == len(cut[204].text)
+    assert all(row.text == texts[i] and row.kept == 2 * i for i, row in cut.items() if i != 204)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids[3]
+
+
+def test_pipeline_without_documents(spark, tmp_path, small_dir):
+    queries.documents(spark, small_dir).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality long, toxic long").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_pipeline_keeps_clean_documents(spark, data_root, name):
     folder = os.path.join(data_root, name)

@@ -28,9 +28,11 @@ def frame(spark, rows):
     return spark.createDataFrame([(*row, 1, "x") for row in rows], SCHEMA).repartition(3)
 
 
-@pytest.mark.parametrize("block", [2048, 16])
-def test_groups_equal_all_pairs(spark, vectors, block, monkeypatch):
+@pytest.mark.parametrize("block, cell", [(2048, 128), (16, 128), (2048, 8)])
+def test_groups_equal_all_pairs(spark, vectors, block, cell, monkeypatch, caplog):
     monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", block)
+    monkeypatch.setattr(similar_vectors, "CELL_ROWS", cell)
+    caplog.set_level("INFO", "cohortlab.vectors")
     monkeypatch.setattr(similar_vectors, "PART_ROWS", max(32, block))
     good, bad = vectors
     points = np.array([v for _, v in good], float)
@@ -43,6 +45,9 @@ def test_groups_equal_all_pairs(spark, vectors, block, monkeypatch):
     found = similar_vectors.similar_vectors(frame(spark, good + bad)).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == wanted
     assert len(found) == len(wanted) and all(r.kept == (r.vec_id == r.component_id) for r in found)
+    assert similar_vectors.planes_and_tables(len(points), 0.95)[0] > 0
+    recalls = [record.args[1] for record in caplog.records]
+    assert recalls[0] > 0.95 and recalls[-1] == 1
 
 
 def test_groups_with_many_near_copies_are_joined(spark):
