@@ -15,7 +15,7 @@ from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImpu
 from cohortlab.operators.stats import group_modes
 from cohortlab.plans.common import wide_table
 from cohortlab.plans.integration_sql import WIDE_TABLE_SQL
-from cohortlab.sources.tables import job_dir, write_snapshot
+from cohortlab.sources.tables import input_dir, write_snapshot
 
 log = logging.getLogger("cohortlab.imputation")
 
@@ -198,8 +198,8 @@ def impute_all_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     the imputed table is stored, then read back as the result."""
     model, out = _fit_apply(presets.cohort_stages(), wide_table(spark, base_dir))
     _log_model_report(model)
-    model.write().overwrite().save(job_dir(spark, "models", "cohort_imputation"))
-    stored = write_snapshot(out, job_dir(spark, "imputed", "all_cohorts"))
+    model.write().overwrite().save(input_dir(spark, base_dir, "models", "cohort_imputation"))
+    stored = write_snapshot(out, input_dir(spark, base_dir, "imputed", "all_cohorts"))
     for row in missing_by_group(stored, group_cols=("split",)).filter(F.col("missing") > 0).collect():
         log.info("after imputation, %s.%s has %d missing of %d", row["split"], row["column_name"], row["missing"], row["rows"])
     return stored

@@ -4,6 +4,7 @@ the data contracts that guard them."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from cohortlab.operators.integrate import (
     person_base,
 )
 from cohortlab.plans.common import census_tables
-from cohortlab.sources.schemas import PERSON_TABLES, SATELLITE_TABLES
-from cohortlab.sources.tables import job_dir, read_table, stored_columns, write_snapshot
+from cohortlab.sources.schemas import PERSON_TABLES, SATELLITE_TABLES, SPLITS
+from cohortlab.sources.tables import input_dir, read_table, stored_columns, write_snapshot
 
 log = logging.getLogger("cohortlab.integration")
 
@@ -66,10 +67,14 @@ def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_table_equality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the wide learn table, read it back and compare as multisets."""
-    t = census_tables(spark, base_dir)
-    wide = build_full(t, ("learn",))
-    saved = write_snapshot(wide, job_dir(spark, "snapshots", "wide_learn"))
+    """Write the wide learn table, read it back and compare as multisets. Rows are matched one by one only when the
+    fingerprints of the written and the stored table differ."""
+    wide = build_full(census_tables(spark, base_dir), ("learn",))
+    saved, same = contracts.write_verified(wide, input_dir(spark, base_dir, "snapshots", "wide_learn"))
+    if same:
+        return spark.createDataFrame(
+            [(True, 0, 0, True)], "schema_equal boolean, only_saved bigint, only_original bigint, equal boolean"
+        )
     return contracts.table_equality(wide, saved)
 
 
@@ -79,27 +84,37 @@ def integrate_full(spark: SparkSession, base_dir: str, strict: bool = True) -> D
     Validation: learn and test person columns must agree beyond the label
     (raises), repeated keys within a split and keys in both splits are
     logged as warnings. Each split is written as Parquet (a rerun
-    replaces earlier output), read back and compared with the built rows.
+    replaces earlier output of the same folder), read back and compared with
+    the built rows by their fingerprint.
     The returned table is the stored one."""
     if strict:
         contracts.require(check_schema_parity(spark, base_dir), "ok", "schema parity")
     t = census_tables(spark, base_dir)
     if strict:
-        people = contracts.unique_key_reports({name: t[name] for name in PERSON_TABLES})
-        for row in people.filter("repeated_keys > 0").collect():
-            log.warning("%s: %d keys have several rows", row["table_name"], row["repeated_keys"])
-        if leaked := check_key_leakage(spark, base_dir).count():
-            log.warning("%d keys are in both learn and test", leaked)
+        warn_of_keys(t["learn_people"], t["test_people"])
+    return store_splits(spark, base_dir, "integrate_full", {split: build_full(t, (split,)) for split in SPLITS})
+
+
+def store_splits(spark: SparkSession, base_dir: str, name: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Write the table of each split, raise if what was stored differs, and return the stored tables stacked."""
     stored = []
-    for split in ("learn", "test"):
-        wide = build_full(t, (split,))
-        saved = write_snapshot(wide, job_dir(spark, "integrate_full", split))
-        if strict:
-            contracts.require(contracts.table_equality(wide, saved), "equal", f"{split} round trip")
+    for split, wide in parts.items():
+        saved, same = contracts.write_verified(wide, input_dir(spark, base_dir, name, split))
+        if not same:
+            raise contracts.ContractError(f"{name}: the stored {split} table differs from the one written")
         stored.append(saved)
     return stored[0].unionByName(stored[1])
 
 
+def warn_of_keys(learn: DataFrame, test: DataFrame) -> None:
+    """Log how many keys are repeated within a split, and how many are in both."""
+    people = contracts.unique_key_reports({"learn_people": learn, "test_people": test})
+    for row in people.filter("repeated_keys > 0").collect():
+        log.warning("%s: %d keys have several rows", row["table_name"], row["repeated_keys"])
+    if leaked := contracts.key_leakage(learn, test).count():
+        log.warning("%d keys are in both learn and test", leaked)
+
+
 def integrate_compact(spark: SparkSession, base_dir: str, strict: bool = True) -> DataFrame:
     """Build and store the narrow per-person feature table of both splits.
 
@@ -115,7 +130,7 @@ def integrate_compact(spark: SparkSession, base_dir: str, strict: bool = True) -
     stored = []
     for split in ("learn", "test"):
         part = compact.filter(F.col("split") == split)
-        saved = write_snapshot(part, job_dir(spark, "integrate_compact", split))
+        saved = write_snapshot(part, input_dir(spark, base_dir, "integrate_compact", split))
         persons = person_base(t[f"{split}_people"], split).select("split")
         report = contracts.row_count_report(persons, saved)
         if strict:

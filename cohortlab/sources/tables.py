@@ -71,26 +71,50 @@ def load_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFram
     return tables
 
 
+#: Cells that stand for a missing value in a delivered CSV file, exactly as written.
+MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>")
+
+
+def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """How the reader finds the ends of records. A quoted cell that goes on in the next line leaves a line with an odd number
+    of quotes; one with a lone carriage return would be cut there."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    broken = (F.regexp_count("value", F.lit('"')) % 2 == 1) | F.regexp_like("value", F.lit("\r(?s:.)"))
+    if lines.filter(broken).isEmpty():
+        return {"multiLine": False}
+    header = lines.first()[0]
+    return {"multiLine": True, "lineSep": "\r\n" if header.endswith("\r") else "\n"}
+
+
+def _typed(cell: Column, dtype: T.DataType) -> Column:
+    """A text cell as its column's type. Whole numbers may be written with a zero fraction, as in "34.0"."""
+    return (F.regexp_replace(cell, r"\.0*$", "") if isinstance(dtype, T.LongType) else cell).cast(dtype)
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
     sep: str = ",",
-    null_tokens: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null"),
+    null_tokens: tuple[str, ...] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read a headed CSV. Every column is read as text (codes keep their
-    leading zeros) and the usual missing-value tokens become NULL. With a
-    schema its columns are then picked by name and cast to their types; a
-    value that does not fit its type raises."""
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
-    tokens = [F.lit(t) for t in null_tokens]
+    """Read a headed CSV file, or a folder of files with the same header.
+
+    Every column is read as text, so codes keep their leading zeros. A cell that is exactly one of ``null_tokens`` is NULL;
+    all other text stays as it is, with its spaces, doubled quotes and line breaks. With a schema its columns are picked by
+    header name, in any order, and cast to their types; a missing column or a value that does not fit its type raises.
+
+    Files are split over tasks, unless a quoted cell holds a line break: then each file is read by one task, since only its
+    beginning tells which quotes open a cell. Deliver large tables of that kind in several files."""
+    options = {"header": True, "sep": sep, "quote": '"', "escape": '"', **_line_options(spark, path)}
+    raw = spark.read.options(**options).csv(path)
 
     def cell(name: str) -> Column:
-        return F.when(~F.trim(F.col(f"`{name}`")).isin(*tokens), F.col(f"`{name}`"))
+        return F.when(~F.col(f"`{name}`").isin(*null_tokens), F.col(f"`{name}`"))
 
     if schema is None:
         return raw.select(*[cell(c).alias(c) for c in raw.columns])
-    return nan_to_null(raw.select(*[cell(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return nan_to_null(raw.select(*[_typed(cell(f.name), f.dataType).alias(f.name) for f in schema.fields]))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlab.operators.contracts import ContractError
+from cohortlab.operators.contracts import ContractError, write_verified
 from cohortlab.plans import integration_jobs as jobs
 
 
@@ -53,3 +53,29 @@ def test_clashing_headers_are_rejected(spark, deliver):
     clash = deliver("sport_codes", lambda rows: rows.withColumn("Code two", F.lit(1)))
     with pytest.raises(ValueError, match="clash"):
         jobs.normalize_headers(spark, clash)
+
+
+def test_a_changed_stored_cell_is_noticed(spark, small_dir, tmp_path, monkeypatch):
+    """The stored table is changed, or gets another type, between writing and reading."""
+    people = spark.read.parquet(os.path.join(small_dir, "learn_people.parquet"))
+    first = F.col("primary_key") == people.agg(F.min("primary_key")).first()[0]
+    changes = {
+        "same": lambda rows: rows.repartition(3),
+        "cell": lambda rows: rows.withColumn("sex", F.when(~first, F.col("sex"))),
+        "swap": lambda rows: rows.withColumns({"sex": F.col("Household"), "Household": F.col("sex")}),
+        "type": lambda rows: rows.withColumn("AGE_2018", F.col("AGE_2018").cast("double")),
+        "row": lambda rows: rows.unionByName(rows.limit(1)),
+    }
+    read, found = spark.read.parquet, {}
+    for name, change in changes.items():
+        path = str(tmp_path / name)
+        monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths, change=change: change(read(*paths)))
+        found[name] = write_verified(people, path)[1]
+    assert found == {"same": True, "cell": False, "swap": False, "type": False, "row": False}
+
+
+def test_outputs_of_two_folders_stay_apart(spark, small_dir, odd_dir):
+    first = jobs.integrate_compact(spark, small_dir)
+    rows = first.count()
+    jobs.integrate_compact(spark, odd_dir).count()
+    assert first.count() == first.filter("split is not null").count() == rows
