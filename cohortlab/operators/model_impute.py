@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -32,6 +33,9 @@ from pyspark.storagelevel import StorageLevel
 
 from cohortlab.functions.codes import department_code
 
+# Rows per partition of a fit; the models of all targets are fitted side by side.
+PARTITION_ROWS = 5_000
+
 REGRESSION = "regression"
 CLASSIFICATION = "classification"
 
@@ -157,9 +161,8 @@ class ModelImputer(Estimator, _ModelImputerParams, MLReadable, MLWritable):
             return ModelImputerModel._empty(self, targets, kinds)
         # Only predictors, targets and the donor flag are kept for the fit;
         # the narrow frame is reused by every model of this stage.
-        spark = df.sparkSession
-        parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        # Spread over the cluster: forests make many passes over the donors.
+        # Spread over the cluster by rows: forests make many passes over the donors.
+        parts = max(1, -(-df.count() // PARTITION_ROWS))
         narrow = (
             prepared.select(*cats, *nums, *targets, F.coalesce(donor, F.lit(False)).alias("__donor"))
             .repartition(parts)
@@ -170,30 +173,28 @@ class ModelImputer(Estimator, _ModelImputerParams, MLReadable, MLWritable):
             encoded = encoder.transform(narrow.filter("__donor"))
             counts_row = encoded.agg(*[F.count(F.col(t)).alias(f"n{i}") for i, t in enumerate(targets)]).first()
             counts = [int(counts_row[f"n{i}"]) for i in range(len(targets))]
-            models, labels = [], []
-            for i, t in enumerate(targets):
+            common = dict(
+                featuresCol=_VEC,
+                numTrees=self.getOrDefault(self.numTrees),
+                maxDepth=self.getOrDefault(self.maxDepth),
+                maxBins=self.getOrDefault(self.maxBins),
+                seed=self.getOrDefault(self.seed),
+                featureSubsetStrategy="all" if len(cats) + len(nums) <= 8 else "onethird",
+            )
+
+            def fit_target(i: int) -> tuple[Model | None, list[str]]:
+                t = targets[i]
                 if counts[i] <= self.getOrDefault(self.minDonors):
-                    models.append(None)
-                    labels.append([])
-                    continue
+                    return None, []
                 train = encoded.filter(F.col(t).isNotNull())
-                common = dict(
-                    featuresCol=_VEC,
-                    numTrees=self.getOrDefault(self.numTrees),
-                    maxDepth=self.getOrDefault(self.maxDepth),
-                    maxBins=self.getOrDefault(self.maxBins),
-                    seed=self.getOrDefault(self.seed),
-                    featureSubsetStrategy="all" if len(cats) + len(nums) <= 8 else "onethird",
-                )
                 if kinds.get(t, REGRESSION) == CLASSIFICATION:
                     indexer = StringIndexer(inputCol=t, outputCol="__mi_label", stringOrderType="alphabetAsc").fit(train)
-                    forest = RandomForestClassifier(labelCol="__mi_label", **common).fit(indexer.transform(train))
-                    models.append(forest)
-                    labels.append(list(indexer.labels))
-                else:
-                    forest = RandomForestRegressor(labelCol=t, **common).fit(train.withColumn(t, F.col(t).cast("double")))
-                    models.append(forest)
-                    labels.append([])
+                    return RandomForestClassifier(labelCol="__mi_label", **common).fit(indexer.transform(train)), list(indexer.labels)
+                return RandomForestRegressor(labelCol=t, **common).fit(train.withColumn(t, F.col(t).cast("double"))), []
+
+            # The targets' models are independent and run as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+                models, labels = map(list, zip(*pool.map(fit_target, range(len(targets)))))
         finally:
             narrow.unpersist()
         return ModelImputerModel._build(self, encoder, targets, kinds, counts, models, labels)

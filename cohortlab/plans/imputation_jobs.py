@@ -15,7 +15,7 @@ from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImpu
 from cohortlab.operators.stats import group_modes
 from cohortlab.plans.common import wide_table
 from cohortlab.plans.integration_sql import WIDE_TABLE_SQL
-from cohortlab.sources.tables import input_dir, write_snapshot
+from cohortlab.sources.tables import input_dir, stored_once, write_snapshot
 
 log = logging.getLogger("cohortlab.imputation")
 
@@ -122,7 +122,9 @@ def _learn(df: DataFrame) -> DataFrame:
 
 def _fit_apply(stages, wide: DataFrame):
     """Fit a chain of stages on learn rows (each on the previous stage's
-    output) and apply the fitted chain to both splits."""
+    output) and apply the fitted chain to both splits. The wide table is built
+    once: every stage that learns reads it again."""
+    wide = stored_once(wide, "wide")
     model = Pipeline(stages=list(stages)).fit(_learn(wide))
     return model, model.transform(wide)
 

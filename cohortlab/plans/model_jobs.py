@@ -71,11 +71,13 @@ def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def wide_learn(spark: SparkSession, base_dir: str) -> DataFrame:
-    return wide_table(spark, base_dir, ("learn",)).drop("split")
+    """Labelled wide rows, built and stored once: training and scoring read them many times."""
+    return stored_once(wide_table(spark, base_dir, ("learn",)).drop("split"), "labelled")
 
 
 def compact_learn(spark: SparkSession, base_dir: str) -> DataFrame:
-    return compact_table(spark, base_dir, ("learn",)).drop("split", "Insee_code")
+    """Labelled compact rows, likewise."""
+    return stored_once(compact_table(spark, base_dir, ("learn",)).drop("split", "Insee_code"), "labelled")
 
 
 def validation_output(model: PipelineModel, validation: DataFrame) -> DataFrame:
@@ -149,7 +151,6 @@ def fit_main(rows: DataFrame, train_path: str | None = None, full_path: str | No
     ``train_path`` and a refit on all rows, with as many rounds as the first
     fit found useful, to ``full_path`` when given.
     Returns the train-rows model and the validation rows."""
-    rows = stored_once(rows, "labelled")  # every learning stage reads them again
     train, validation = split_rows(rows)
     best = tuning.boosting(rc.BoostingSettings(), _winner(_halving_search(train)))
     log.info("main recipe settings: %s", best)
@@ -192,8 +193,7 @@ def residuals_of_main_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_halving(spark: SparkSession, base_dir: str, candidates: int = HALVING_CANDIDATES) -> DataFrame:
     """The successive-halving trial table of the main recipe on train rows,
     for a number of drawn settings."""
-    learn = stored_once(wide_learn(spark, base_dir), "labelled")  # every round reads the rows again
-    trials = _halving_search(split_rows(learn)[0], candidates)
+    trials = _halving_search(split_rows(wide_learn(spark, base_dir))[0], candidates)
     rows = [
         (t["round"], t["rows"], s.get("max_iter"), s.get("learning_rate"), s.get("max_leaves"), s.get("max_depth"),
          s.get("min_samples_leaf"), float(s.get("l2")), float(t["score"]), bool(t["kept"]))
@@ -226,7 +226,7 @@ def cross_validate(spark: SparkSession, base_dir: str, folds: int = 10) -> DataF
     """Held-out R² of the advanced recipe on each of ten folds, every
     learning stage refitted outside the fold."""
     rows = wide_learn(spark, base_dir)
-    results = tuning.cross_validate(_advanced_builder, rows, k=folds, seed=42, parallelism=PARALLEL_FITS)
+    results = tuning.cross_validate(_advanced_builder, rows, k=folds, seed=42, parallelism=folds)
     return spark.createDataFrame([(f, n, r) for f, n, r in results], "fold int, rows bigint, r2 double")
 
 

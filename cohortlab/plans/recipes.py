@@ -116,6 +116,7 @@ class ForestSettings:
             maxBins=self.max_bins,
             seed=self.seed,
             maxMemoryInMB=self.memory_mb,
+            cacheNodeIds=True,
         )
 
 
@@ -286,15 +287,16 @@ def compact_ordinal_recipe(settings) -> Recipe:
     return tabular_recipe(COMPACT_NUMERIC, COMPACT_CATEGORICAL, settings, False, _compact_fills())
 
 
-# Rows per partition of tree training: fewer give tasks that cost more to
-# start than to run.
+# Rows per partition of tree training on inputs that keep all cores busy.
 FIT_PARTITION_ROWS = 10_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal fit rows over partitions by their number: tree training makes many
-    passes over its input, each with one task per partition."""
-    return df.repartition(max(1, -(-df.count() // FIT_PARTITION_ROWS)))
+def spread(df: DataFrame, share: int = 1) -> DataFrame:
+    """Deal fit rows over partitions by their number, at least one per core:
+    tree training makes many passes over its input, each with one task per
+    partition. ``share``: the number of fits that run side by side."""
+    cores = -(-df.sparkSession.sparkContext.defaultParallelism // share)
+    return df.repartition(max(cores, -(-df.count() // FIT_PARTITION_ROWS)))
 
 
 def feature_stages(recipe: Recipe) -> Pipeline:
@@ -302,10 +304,10 @@ def feature_stages(recipe: Recipe) -> Pipeline:
     return Pipeline(stages=recipe.pipeline.getStages()[:-1])
 
 
-def fit_rows(prepared: DataFrame) -> DataFrame:
+def fit_rows(prepared: DataFrame, share: int = 1) -> DataFrame:
     """The columns a model is fitted on, written once and dealt for tree
     training, whose many jobs each plan their input anew."""
-    return spread(stored_once(prepared.select(KEY, LABEL, FEATURES, "__early_stop"), "features"))
+    return spread(stored_once(prepared.select(KEY, LABEL, FEATURES, "__early_stop"), "features"), share)
 
 
 def cut_lineage(spark: SparkSession) -> None:
@@ -326,14 +328,15 @@ def fit_on_all(estimator, rows: DataFrame):
     return whole.fit(rows)
 
 
-def fit(recipe: Recipe, train: DataFrame, on_all: bool = True) -> PipelineModel:
+def fit(recipe: Recipe, train: DataFrame, on_all: bool = True, share: int = 1) -> PipelineModel:
     """Fit a recipe: the feature stages, then the model on the prepared and
     held rows. Without ``on_all`` a boosted model stays the one that was fitted
-    beside its hold-out: enough to score a recipe, at half the cost."""
+    beside its hold-out: enough to score a recipe, at half the cost. ``share``:
+    the number of fits that run side by side."""
     cut_lineage(train.sparkSession)
     flagged = stored_once(with_early_stop_flag(train), "labelled")
     prepare = feature_stages(recipe).fit(flagged)
-    rows = fit_rows(prepare.transform(flagged)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = fit_rows(prepare.transform(flagged), share).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         estimator = recipe.pipeline.getStages()[-1]
         model = fit_on_all(estimator, rows) if on_all else estimator.fit(rows)

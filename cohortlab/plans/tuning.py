@@ -47,10 +47,13 @@ def r2_of_scores(scored: DataFrame) -> float:
     return float(m["r2"]) if m and m["r2"] is not None else float("nan")
 
 
-def fit_and_score(build: RecipeBuilder, train: DataFrame, test: DataFrame, train_score: bool = True) -> tuple[float, float]:
-    """Fit on ``train``; R² on ``train`` (when asked) and on ``test``."""
+def fit_and_score(
+    build: RecipeBuilder, train: DataFrame, test: DataFrame, train_score: bool = True, share: int = 1
+) -> tuple[float, float]:
+    """Fit on ``train``; R² on ``train`` (when asked) and on ``test``.
+    ``share``: the number of fits that run side by side."""
     recipe = build(train)
-    model = rc.fit(recipe, train, on_all=False)
+    model = rc.fit(recipe, train, on_all=False, share=share)
     return (r2_of(model, train) if train_score else float("nan")), r2_of(model, test)
 
 
@@ -69,7 +72,7 @@ def cross_validate(build: RecipeBuilder, rows: DataFrame, k: int = 10, seed: int
     def one(f: int):
         train = data.filter(F.col("fold") != f).drop("fold")
         test = data.filter(F.col("fold") == f).drop("fold")
-        _, r2 = fit_and_score(build, train, test, train_score=False)
+        _, r2 = fit_and_score(build, train, test, train_score=False, share=parallelism)
         log.info("fold %d: r2 %.4f", f, r2)
         return f, int(sizes.get(f, 0)), r2
 
@@ -100,7 +103,7 @@ def boosting(base: rc.BoostingSettings, setting: dict) -> rc.BoostingSettings:
     return replace(base, **setting)
 
 
-def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int) -> list[tuple[DataFrame, DataFrame]]:
+def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int, share: int = 1) -> list[tuple[DataFrame, DataFrame]]:
     """Per fold, the prepared features of the rows outside and inside it, held
     for many fits. Everything before the model is learned outside the fold."""
     rc.cut_lineage(rows.sparkSession)
@@ -112,7 +115,7 @@ def prepared_folds(build: RecipeBuilder, rows: DataFrame, k: int, seed: int) ->
         prepare = rc.feature_stages(build(train)).fit(train)
         parts = []
         for part in (train, test):
-            features = rc.fit_rows(prepare.transform(rc.with_early_stop_flag(part))).persist(StorageLevel.MEMORY_AND_DISK)
+            features = rc.fit_rows(prepare.transform(rc.with_early_stop_flag(part)), share).persist(StorageLevel.MEMORY_AND_DISK)
             features.count()
             parts.append(features)
         return parts[0], parts[1]
@@ -135,7 +138,7 @@ def score_settings(
     The settings differ in the model only: features are prepared once per
     fold, and each setting fits its model on them."""
     models = [read(s) for s in settings]
-    folds = prepared_folds(make(models[0]), rows, k, seed)
+    folds = prepared_folds(make(models[0]), rows, k, seed, min(parallelism, k * len(models)))
 
     def one(args) -> float:
         i, f = args
@@ -254,7 +257,7 @@ def learning_curve(
         outside = data.filter(F.col("fold") != f).drop("fold")
         test = data.filter(F.col("fold") == f).drop("fold")
         train = ordered_prefix(outside, frac, seed=order_seed)
-        tr, te = fit_and_score(build, train, test)
+        tr, te = fit_and_score(build, train, test, share=parallelism)
         return frac, tr, te
 
     jobs = [(fr, f) for fr in fractions for f in range(k)]
