@@ -9,6 +9,7 @@ whose results have an exact SQL form.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -17,6 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.operators.profile import equal_width_histogram
 from cohortlab.operators.stats import exact_quantiles, join_null_safe
 
 EXTREME = "extreme_outlier"
@@ -142,6 +144,53 @@ def band_outliers(df: DataFrame, thresholds: DataFrame, col: str = "abs_error")
     )
 
 
+def band_report(res: DataFrame) -> DataFrame:
+    """Per outlier band of a residual table: rows, their percentage, both
+    percentile thresholds and the mean absolute error."""
+    total = F.sum("rows").over(Window.partitionBy())  # one row per band
+    per = res.groupBy("outlier_category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("abs_error").alias("mean_abs_error")
+    )
+    return join_null_safe(per, percentile_thresholds(res), []).select(
+        "outlier_category", "rows", (100 * F.col("rows") / total).alias("percentage"), "p95", "p99", "mean_abs_error"
+    )
+
+
+def sigma_report(res: DataFrame) -> DataFrame:
+    """Mean absolute error plus two and three sample standard deviations, and
+    the rows above each."""
+    s = res.agg(F.avg("abs_error").alias("mean_abs_error"), F.stddev_samp("abs_error").alias("sd"))
+    s = s.withColumn("t2", F.col("mean_abs_error") + 2 * F.col("sd")).withColumn(
+        "t3", F.col("mean_abs_error") + 3 * F.col("sd")
+    )
+    counts = join_null_safe(res.select("abs_error"), s, []).agg(
+        F.count_if(F.col("abs_error") > F.col("t2")).cast("bigint").alias("above_t2"),
+        F.count_if(F.col("abs_error") > F.col("t3")).cast("bigint").alias("above_t3"),
+    )
+    return join_null_safe(s, counts, [])
+
+
+def error_reports(res: DataFrame, numbers: Sequence[str], texts: Sequence[str], shares: Sequence[str]) -> dict[str, DataFrame]:
+    """Where a model errs, from its residual table: bands, sigma thresholds,
+    the ten worst predictions, common values and contrasts of extreme
+    outliers, each band's make-up and a histogram of the residuals."""
+    extreme = F.col("outlier_category") == EXTREME
+    parts = [
+        shares_within(fold_top_categories(res.withColumn(c, F.col(c).cast("string")), c), "outlier_category", c, "value")
+        .withColumn("column_name", F.lit(c))
+        for c in shares
+    ]
+    return {
+        "bands": band_report(res),
+        "sigma_thresholds": sigma_report(res),
+        "worst": res.orderBy(F.desc("abs_error"), "primary_key", "predicted").limit(10),
+        "top_values": top_values(res.filter(extreme), texts, 5),
+        "contrast": numeric_contrast(res, numbers, extreme),
+        "shares": reduce(DataFrame.unionByName, parts),
+        "histogram": equal_width_histogram(res, "residual", 50),
+    }
+
+
 def shares_within(df: DataFrame, group_col: str, value_col: str, value_name: str | None = None) -> DataFrame:
     """Count of each non-NULL value within each group, the group's counted
     total and the percentage."""

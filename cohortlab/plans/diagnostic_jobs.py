@@ -40,9 +40,13 @@ def baseline_predictions(rows: DataFrame, group_col: str = "HIGHEST_DIPLOMA") ->
 def residuals_of(scored: DataFrame) -> DataFrame:
     """The residual table of scored validation rows (``target``,
     ``predicted`` and the features), with percentile outlier bands."""
+    return banded_residuals(scored).select(*RESIDUAL_COLUMNS)
+
+
+def banded_residuals(scored: DataFrame) -> DataFrame:
+    """Errors and outlier bands of scored rows, with all their columns."""
     base = dg.residual_columns(scored.withColumnRenamed("target", "actual"))
-    thresholds = dg.percentile_thresholds(base, "abs_error")
-    return dg.band_outliers(base, thresholds).select(*RESIDUAL_COLUMNS)
+    return dg.band_outliers(base, dg.percentile_thresholds(base, "abs_error"))
 
 
 def residual_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,12 +214,7 @@ FROM k
 
 def outlier_percentile_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and mean absolute error per outlier band, with the thresholds."""
-    res = residual_table(spark, base_dir)
-    th = dg.percentile_thresholds(res, "abs_error")
-    per = res.groupBy("outlier_category").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg("abs_error").alias("mean_abs_error")
-    )
-    return join_null_safe(per, th, []).select("outlier_category", "rows", "p95", "p99", "mean_abs_error")
+    return dg.band_report(residual_table(spark, base_dir)).drop("percentage")
 
 
 OUTLIER_PERCENTILE_BANDS_SQL = f"""
@@ -229,16 +228,7 @@ FROM r, p GROUP BY outlier_category
 
 def outlier_sigma_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean absolute error plus two and three sample standard deviations."""
-    res = residual_table(spark, base_dir)
-    s = res.agg(F.avg("abs_error").alias("mean_abs_error"), F.stddev_samp("abs_error").alias("sd"))
-    s = s.withColumn("t2", F.col("mean_abs_error") + 2 * F.col("sd")).withColumn(
-        "t3", F.col("mean_abs_error") + 3 * F.col("sd")
-    )
-    counts = join_null_safe(res.select("abs_error"), s, []).agg(
-        F.count_if(F.col("abs_error") > F.col("t2")).cast("bigint").alias("above_t2"),
-        F.count_if(F.col("abs_error") > F.col("t3")).cast("bigint").alias("above_t3"),
-    )
-    return join_null_safe(s, counts, [])
+    return dg.sigma_report(residual_table(spark, base_dir))
 
 
 OUTLIER_SIGMA_THRESHOLDS_SQL = f"""

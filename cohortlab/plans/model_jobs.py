@@ -21,7 +21,7 @@ from cohortlab.operators.sampling import exact_sample_keys, split_roles
 from cohortlab.operators.stats import exact_quantiles
 from cohortlab.plans import explain, recipes as rc, tuning
 from cohortlab.plans.common import compact_table, learn_people, wide_table
-from cohortlab.plans.diagnostic_jobs import FEATURES, residuals_of
+from cohortlab.plans.diagnostic_jobs import banded_residuals
 from cohortlab.plans.sampling_jobs import SAMPLE_SEED, SAMPLE_SIZE, VALIDATION_SEED
 from cohortlab.sources.tables import input_dir, path_exists, stored_once, write_predictions_csv, write_snapshot
 
@@ -173,21 +173,40 @@ def train_main_model(spark: SparkSession, base_dir: str) -> DataFrame:
         train_path=model_path(spark, base_dir, "main_train"),
         full_path=model_path(spark, base_dir, "main"),
     )
-    save_report(_residuals(model, validation), spark, base_dir, "main", "residuals")
+    store_residuals(spark, base_dir, model, validation)
     return validation_output(model, validation)
 
 
-def _residuals(model: PipelineModel, validation: DataFrame) -> DataFrame:
-    scored = rc.predict(model, validation, keep=(rc.KEY, rc.LABEL, *FEATURES))
-    return residuals_of(scored.withColumnRenamed(rc.PREDICTION, "predicted"))
+#: Columns that the error reports of the main model describe.
+ERROR_NUMBERS = ["AGE_2018", "Earnings_current", "WORKING_HOURS_current", "Earnings_retired", "WORKING_HOURS_retired"]
+ERROR_SHARES = ["Sports", "HIGHEST_DIPLOMA", "Occupation_42", "AGE_2018", "sex", "activity_type"]
+
+
+def store_residuals(spark: SparkSession, base_dir: str, model: PipelineModel, validation: DataFrame) -> DataFrame:
+    """The main model's residual table and the reports on it, stored.
+
+    The fills of the recipe change the person's columns, so these travel through it in a column of their own."""
+    others = [c for c in validation.columns if c not in (rc.KEY, rc.LABEL)]
+    carried = validation.withColumn("__before", F.struct(*others))
+    scored = rc.predict(model, carried, keep=(rc.KEY, rc.LABEL, "__before")).withColumnRenamed(rc.PREDICTION, "predicted")
+    errors = banded_residuals(scored).select(
+        rc.KEY, "actual", "predicted", "residual", "abs_error", "pct_error", "outlier_category", "__before.*"
+    )
+    stored = save_report(errors, spark, base_dir, "main", "residuals")
+    texts = [c for c, kind in stored.select(*others).dtypes if kind == "string"]
+    for name, report in dg.error_reports(stored, ERROR_NUMBERS, texts, ERROR_SHARES).items():
+        save_report(report, spark, base_dir, "main", f"residual_{name}")
+    return stored
 
 
 def residuals_of_main_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Errors, features and outlier band of every validation row under the
-    tuned main model, which is trained first when it was not saved."""
+    """Errors and outlier band of every validation row under the tuned main
+    model, with the person's other columns as they were before any fill. The
+    model is trained first when it was not saved; reports per band, on
+    extreme outliers and on the spread of errors are stored beside the table."""
     model = load_or_train(spark, base_dir, "main_train", train_main_model)
     _, validation = split_rows(wide_learn(spark, base_dir))
-    return _residuals(model, validation)
+    return store_residuals(spark, base_dir, model, validation)
 
 
 def search_halving(spark: SparkSession, base_dir: str, candidates: int = HALVING_CANDIDATES) -> DataFrame:
