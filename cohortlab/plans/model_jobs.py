@@ -53,10 +53,11 @@ FOREST = rc.ForestSettings(num_trees=100, max_depth=20, min_samples_leaf=5)
 OVERFIT_GAP = 0.1
 
 # Search budgets: the halving search scores this many settings with
-# ``SEARCH_FOLDS``-fold R² and keeps the better half on twice the rows; its
-# last round uses all of them.
-HALVING_CANDIDATES = 4
-SEARCH_FOLDS = 2
+# ``SEARCH_FOLDS``-fold R² and keeps the best quarter on four times the rows;
+# its last round uses all of them. Settings that differ in rounds share a fit.
+HALVING_CANDIDATES = 12
+HALVING_FACTOR = 4
+SEARCH_FOLDS = 3
 PARALLEL_FITS = 8
 
 
@@ -132,11 +133,12 @@ def _halving_search(train: DataFrame, candidates: int = HALVING_CANDIDATES, seed
         MAIN_SPACE,
         train,
         n_candidates=candidates,
-        factor=2,
+        factor=HALVING_FACTOR,
         k=SEARCH_FOLDS,
         seed=seed,
         parallelism=PARALLEL_FITS,
         applied=_applied(rc.BoostingSettings()),
+        rounds="max_iter",
     )
 
 
@@ -379,7 +381,7 @@ def train_compact_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation_output(model, validation)
 
 
-GRID_BOOSTING = {"max_iter": [100], "learning_rate": [0.05, 0.1], "max_depth": [3, 5]}
+GRID_BOOSTING = {"max_iter": [25, 50, 75, 100, 150], "learning_rate": [0.05, 0.1], "max_depth": [3, 5]}
 GRID_FOREST = {"num_trees": [50], "max_depth": [10, 20]}
 
 

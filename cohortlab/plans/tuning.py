@@ -15,7 +15,7 @@ import logging
 import random
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +99,13 @@ def draw_settings(space: dict[str, Sequence], n: int, seed: int = 42, applied: C
     return list(drawn.values())
 
 
+def scores_by_rounds(model, rows: DataFrame, rounds: Sequence[int]) -> list[float]:
+    """R² of a boosted model's first trees, for each number of them."""
+    losses = model.evaluateEachIteration(rows, "squared")
+    variance = rows.agg(F.var_pop(rc.LABEL)).first()[0]
+    return [1 - losses[min(n, len(losses)) - 1] / variance if variance else float("nan") for n in rounds]
+
+
 def boosting(base: rc.BoostingSettings, setting: dict) -> rc.BoostingSettings:
     return replace(base, **setting)
 
@@ -136,23 +143,31 @@ def score_settings(
     """Mean k-fold R² of each setting on ``rows`` (fits run concurrently).
 
     The settings differ in the model only: features are prepared once per
-    fold, and each setting fits its model on them."""
+    fold. Boosting settings that differ in the number of rounds alone share
+    one fit, since fewer rounds give the first trees of a longer run."""
     models = [read(s) for s in settings]
-    folds = prepared_folds(make(models[0]), rows, k, seed, min(parallelism, k * len(models)))
+    fits: dict[object, list[int]] = {}
+    for i, model in enumerate(models):
+        fits.setdefault(astuple(replace(model, max_iter=0)) if isinstance(model, rc.BoostingSettings) else i, []).append(i)
+    folds = prepared_folds(make(models[0]), rows, k, seed, min(parallelism, k * len(fits)))
 
-    def one(args) -> float:
-        i, f = args
+    def one(args) -> dict[int, float]:
+        members, f = args
         train, test = folds[f]
-        return r2_of_scores(models[i].estimator().fit(train).transform(test))
+        longest = max(members, key=lambda i: getattr(models[i], "max_iter", 0))
+        fitted = models[longest].estimator().fit(train)
+        if len(members) == 1:
+            return {longest: r2_of_scores(fitted.transform(test))}
+        return dict(zip(members, scores_by_rounds(fitted, test, [models[i].max_iter for i in members])))
 
     try:
-        jobs = [(i, f) for i in range(len(settings)) for f in range(k)]
+        jobs = [(members, f) for members in fits.values() for f in range(k)]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results = list(pool.map(one, jobs))
     finally:
         for part in itertools.chain.from_iterable(folds):
             part.unpersist()
-    return [sum(results[i * k : (i + 1) * k]) / k for i in range(len(settings))]
+    return [sum(r[i] for r in results if i in r) / k for i in range(len(settings))]
 
 
 def search_random(
@@ -210,14 +225,19 @@ def search_halving(
     seed: int = 42,
     parallelism: int = 4,
     applied: Callable[[dict], object] | None = None,
+    rounds: str | None = None,
 ) -> list[dict]:
     """Successive halving over training rows: score the candidates by k-fold
     R² on a nested prefix of the rows, keep the best 1/factor, grow the prefix
     by ``factor`` and repeat. The last round, which leaves one candidate, uses
-    all rows. Returns the trial table (setting, round, rows, score, kept)."""
+    all rows. ``rounds`` names a parameter whose values share a fit: settings are
+    drawn without it and each is a candidate with every value. Returns the
+    trial table (setting, round, rows, score, kept)."""
     ranked = hash_rank(rows, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     total = ranked.count()
-    candidates = draw_settings(space, n_candidates, seed, applied)
+    together = space.get(rounds, [None])
+    drawn = draw_settings({name: v for name, v in space.items() if name != rounds}, -(-n_candidates // len(together)), seed, applied)
+    candidates = [{rounds: value, **setting} if rounds else setting for setting in drawn for value in together]
     trials = []
     alive = list(range(len(candidates)))
     try:

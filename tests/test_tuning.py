@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 
@@ -63,3 +64,20 @@ def test_folds_curve_and_grid_score_every_row(spark, small_dir):
     make = lambda model: (lambda _rows: rc.compact_ordinal_recipe(model))
     shallow, deep = tuning.search_grid(lambda s: rc.ForestSettings(**s), make, {"num_trees": [3], "max_depth": [2, 4]}, rows, k=2)
     assert deep[1] > shallow[1] and deep[2] and not shallow[2]
+
+
+def test_settings_that_differ_in_rounds_share_a_fit(spark, small_dir, monkeypatch):
+    rows = model_jobs.compact_learn(spark, small_dir)
+    make = lambda model: (lambda _rows: rc.compact_ordinal_recipe(model))
+    read = lambda s: rc.BoostingSettings(max_depth=3, early_stop=False, **s)
+    settings = [{"max_iter": n, "learning_rate": rate} for n in (2, 5) for rate in (0.1, 0.3)]
+    alone = [tuning.score_settings(read, make, [s], rows, k=2)[0] for s in settings]
+    fits = []
+    estimator = rc.BoostingSettings.estimator
+    monkeypatch.setattr(rc.BoostingSettings, "estimator", lambda self, *args: fits.append(self) or estimator(self, *args))
+    shared = tuning.score_settings(read, make, settings, rows, k=2)
+    models = [f for f in fits if f.max_iter == 5]
+    assert len(models) >= 4 and shared == pytest.approx(alone, abs=1e-9)
+    trials = tuning.search_halving(read, make, {"max_iter": [2, 5], "learning_rate": [0.1, 0.3]}, rows, n_candidates=4, factor=4, k=2, rounds="max_iter")
+    assert sorted(t["score"] for t in trials) == pytest.approx(sorted(alone), abs=1e-9)
+    assert [t["setting"] for t in trials if t["kept"]] == [settings[3]]
