@@ -13,6 +13,7 @@ from __future__ import annotations
 import itertools
 import logging
 import random
+from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, replace
@@ -99,6 +100,20 @@ def draw_settings(space: dict[str, Sequence], n: int, seed: int = 42, applied: C
     return list(drawn.values())
 
 
+def draw_evenly(space: dict[str, Sequence], n: int, seed: int = 42, applied: Callable[[dict], object] | None = None) -> list[dict]:
+    """Like ``draw_settings``, but each next setting is one whose values were
+    drawn least so far: few settings then cover every parameter's range."""
+    left = draw_settings(space, len(settings_space(space)), seed, applied)
+    used: Counter = Counter()
+    drawn = []
+    while left and len(drawn) < n:
+        setting = min(left, key=lambda s: sum(used[item] for item in s.items()))
+        left.remove(setting)
+        used.update(setting.items())
+        drawn.append(setting)
+    return drawn
+
+
 def scores_by_rounds(model, rows: DataFrame, rounds: Sequence[int]) -> list[float]:
     """R² of a boosted model's first trees, for each number of them."""
     losses = model.evaluateEachIteration(rows, "squared")
@@ -236,7 +251,7 @@ def search_halving(
     ranked = hash_rank(rows, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     total = ranked.count()
     together = space.get(rounds, [None])
-    drawn = draw_settings({name: v for name, v in space.items() if name != rounds}, -(-n_candidates // len(together)), seed, applied)
+    drawn = draw_evenly({name: v for name, v in space.items() if name != rounds}, -(-n_candidates // len(together)), seed, applied)
     candidates = [{rounds: value, **setting} if rounds else setting for setting in drawn for value in together]
     trials = []
     alive = list(range(len(candidates)))

@@ -25,6 +25,14 @@ def test_drawn_settings_give_different_models():
     assert len(tuning.draw_settings(model_jobs.COMPACT_SPACE, 100)) == 48
 
 
+def test_even_draws_cover_each_parameter():
+    drawn = tuning.draw_evenly(model_jobs.MAIN_SPACE, 12)
+    for name, values in model_jobs.MAIN_SPACE.items():
+        counts = [sum(s[name] == value for s in drawn) for value in values]
+        assert max(counts) - min(counts) <= 2, (name, counts)
+    assert len(tuning.draw_evenly({"a": [1, 2]}, 5)) == 2
+
+
 def test_unseen_and_missing_codes(spark, tmp_path):
     train = spark.createDataFrame([(1, "b"), (2, "a"), (3, None)], "k long, v string")
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z"), (4, None)], "k long, v string")
