@@ -25,7 +25,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space that follows other text, in any script.
 BORDER = re.compile(r"(?<=\S)[ \n]")
-LEAF_CHARS, LEAF_IDS = 256, 256
+LEAF_CHARS, LEAF_IDS = 512, 512
 
 
 class ByteBpe:
@@ -57,11 +57,11 @@ class ByteBpe:
         begin = begin or 0
         after = BORDER.search(text, middle + 1)
         end = after.start() if after else len(text)
-        # how many ids of either part stand for the window's bytes
+        # how many ids of either part stand for the window's bytes: no more ids than bytes
         lost = len(text[begin:middle].encode())
-        tail = np.searchsorted(np.cumsum(self.sizes[left[::-1]]), lost, "left") + 1 if lost else 0
+        tail = np.searchsorted(np.cumsum(self.sizes[left[::-1][:lost]]), lost, "left") + 1 if lost else 0
         lost = len(text[middle:end].encode())
-        head = np.searchsorted(np.cumsum(self.sizes[right]), lost, "left") + 1 if lost else 0
+        head = np.searchsorted(np.cumsum(self.sizes[right[:lost]]), lost, "left") + 1 if lost else 0
         return np.concatenate([left[: len(left) - tail], self.leaf(text[begin:end]), right[head:]])
 
     def decode(self, ids: np.ndarray) -> bytes:
