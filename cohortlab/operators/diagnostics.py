@@ -144,6 +144,32 @@ def band_outliers(df: DataFrame, thresholds: DataFrame, col: str = "abs_error")
     )
 
 
+#: Groups with fewer errors than this get the range of all rows.
+RANGE_MIN_ROWS = 200
+
+
+def error_spreads(errors: DataFrame, error_col: str, group_col: str, coverage: float = 0.9) -> DataFrame:
+    """(group, below, above): how far from a prediction the true value lies for
+    a share ``coverage`` of each large group, and of all rows under ``__all``.
+    ``below`` is at most 0 and ``above`` at least 0."""
+    tail = (1 - coverage) / 2
+    every = exact_quantiles(errors, error_col, [tail, 1 - tail])
+    groups = exact_quantiles(errors, error_col, [tail, 1 - tail], [group_col]).filter(F.col("n") >= RANGE_MIN_ROWS)
+    ends = F.least("q_0", F.lit(0.0)).alias("below"), F.greatest("q_1", F.lit(0.0)).alias("above")
+    return groups.select(group_col, F.lit(False).alias("__all"), *ends).unionByName(
+        every.select(F.lit(None).cast("string").alias(group_col), F.lit(True).alias("__all"), *ends)
+    )
+
+
+def with_range(scored: DataFrame, spreads: DataFrame, predicted: str, group_col: str) -> DataFrame:
+    """Rows with the ends ``lower`` and ``upper`` of their prediction's range."""
+    every = spreads.filter("__all").select(F.col("below").alias("__below"), F.col("above").alias("__above"))
+    own = spreads.filter("not __all").drop("__all")
+    found = join_null_safe(join_null_safe(scored, own, [group_col], "left"), every, [], "left")
+    end = lambda side: F.col(predicted) + F.coalesce(F.col(side), F.col(f"__{side}"))
+    return found.select(*scored.columns, end("below").alias("lower"), end("above").alias("upper"))
+
+
 def band_report(res: DataFrame) -> DataFrame:
     """Per outlier band of a residual table: rows, their percentage, both
     percentile thresholds and the mean absolute error."""

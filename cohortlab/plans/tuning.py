@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +82,20 @@ def cross_validate(build: RecipeBuilder, rows: DataFrame, k: int = 10, seed: int
         return list(pool.map(one, range(k)))
 
 
+def held_out_scores(build: RecipeBuilder, rows: DataFrame, keep: Sequence[str] = (), k: int = 5, seed: int = 42) -> DataFrame:
+    """Label, prediction and the columns ``keep`` of every row, each scored by
+    a model that was fitted on the other folds."""
+    data = stored_once(with_folds(rows, k, seed), "folds")
+
+    def one(f: int) -> DataFrame:
+        train = data.filter(F.col("fold") != f).drop("fold")
+        model = rc.fit(build(train), train, on_all=False, share=k)
+        return stored_once(rc.predict(model, data.filter(F.col("fold") == f).drop("fold"), keep=(*keep, rc.LABEL)), "scores")
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one, range(k)))
+
+
 def settings_space(space: dict[str, Sequence]) -> list[dict]:
     """Every combination of a search space, in a fixed order."""
     keys = list(space)
