@@ -20,6 +20,8 @@ from cohortlab.llm.words import chunks, mix, runs_of, words_of
 
 #: Windows and their documents, packed: a document is `least` plus its offset.
 PACKED_SCHEMA = "bucket int, least long, windows binary, offsets binary"
+#: Bytes of text for each part: an eighth of it is what a task counts at a time, whatever the size of the table.
+PART_BYTES = 32 << 20
 RESULT_SCHEMA = "doc_id long, n_words long, n_removed long, removed array<struct<first: long, last: long>>, kept string"
 
 
@@ -130,6 +132,12 @@ def cut(text: str | None, repeated: bytes | None, size: int) -> tuple[int, list[
     return len(words), spans, b" ".join(w for w, out in zip(words, gone.tolist()) if not out).decode()
 
 
+def parts_for(docs: DataFrame) -> int:
+    """A number of parts that grows with the texts, so that no group of windows does."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(shuffle_partitions(docs.sparkSession), -(-size // PART_BYTES))
+
+
 def remove_passages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 50, with_rows: bool = False
 ) -> DataFrame:
@@ -143,7 +151,7 @@ def remove_passages(
     """
     row = F.struct(*docs.columns) if with_rows else F.struct(F.col(text_column).alias("text"))
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    repeated = repeated_windows(source, size, shuffle_partitions(docs.sparkSession))
+    repeated = repeated_windows(source, size, parts_for(source))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), row.alias("row"))
     at = docs.columns.index(text_column) if with_rows else 0
     schema = StructType.fromDDL(RESULT_SCHEMA)

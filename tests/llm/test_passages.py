@@ -49,5 +49,15 @@ def test_same_as_all_windows_compared(spark, rows, chunk, monkeypatch):
         assert all(b + 1 < c for (_, b), (c, _) in zip(spans, spans[1:]))
 
 
+def test_groups_grow_in_number_with_the_texts(spark, rows, monkeypatch):
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], SCHEMA)
+    size = sum(len((text or "").encode()) for _, text in rows)
+    few = passages.parts_for(docs)
+    monkeypatch.setattr(passages, "PART_BYTES", 100)
+    assert passages.parts_for(docs) == -(-size // 100) > few
+    found = passages.remove_passages(docs, size=5).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept) for r in found), key=str) == brute_force(rows, 5)
+
+
 def test_empty_table(spark):
     assert passages.remove_passages(spark.createDataFrame([], SCHEMA)).count() == 0
