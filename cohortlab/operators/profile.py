@@ -79,31 +79,21 @@ def distinct_counts(
     Both work in long form on (group, column, value) triples: exact counts
     deduplicate them with partial aggregation before one shuffle; with
     ``approx_rsd`` each (group, column) keeps one HyperLogLog++ sketch, so
-    memory per task is one small sketch per column."""
+    memory per task is one small sketch per column. NULL cells stay in, so that
+    a column without values has its row and the table is read only once."""
     groups = list(group_cols)
     cols = [c for c in df.columns if c not in groups]
-    stacked = df.select(
+    values = df.select(
         *groups,
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), _clean(df, c).cast("string").alias("__v")) for c in cols])
         ).alias("__s"),
     ).select(*groups, "__s.*")
-    values = stacked.filter(F.col("__v").isNotNull())
     if approx_rsd is None:
-        counted = values.distinct().groupBy(*groups, "column_name").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_distinct")
-        )
+        values, counted = values.distinct(), F.count("__v")
     else:
-        counted = values.groupBy(*groups, "column_name").agg(
-            F.approx_count_distinct("__v", approx_rsd).cast("bigint").alias("n_distinct")
-        )
-    # Columns with no value at all still get a row (count 0).
-    present = df.select(*groups).distinct().withColumn(
-        "column_name", F.explode(F.array(*[F.lit(c) for c in cols]))
-    )
-    return join_null_safe(present, counted, [*groups, "column_name"], "left").select(
-        *groups, "column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")
-    )
+        counted = F.approx_count_distinct("__v", approx_rsd)
+    return values.groupBy(*groups, "column_name").agg(counted.cast("bigint").alias("n_distinct"))
 
 
 def _clean(df: DataFrame, c: str):

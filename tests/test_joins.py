@@ -66,3 +66,11 @@ def test_join_lookup_keeps_rows_and_ignores_null_codes(spark):
     codes = spark.createDataFrame([("A", "alpha"), ("A", "alpha"), (None, "none")], "code string, label string")
     got = {r.primary_key: r.label for r in join_lookup(left, codes, "code", "code", columns=["label"]).collect()}
     assert got == {1: "alpha", 2: None, 3: None}
+
+
+def test_satellites_and_large_lookups_are_not_broadcast(spark, capsys):
+    left, right = _people(spark), _jobs(spark)
+    join_satellite(left, right).explain()
+    join_lookup(left, right, "name", "job", columns=["pay"], max_broadcast_rows=5).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plans
