@@ -93,7 +93,7 @@ def impute_absent_membership(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bucket_rare_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Urban-area codes outside the learned frequent list folded together."""
-    wide = wide_table(spark, base_dir)
+    wide = stored_once(wide_table(spark, base_dir).select("split", "primary_key", "AAV2020", "CATEAAV2020"), "areas")
     model = bucket_rare_areas().fit(wide.filter(F.col("split") == "learn"))
     return model.transform(wide).select("split", "primary_key", "AAV2020", "CATEAAV2020")
 
