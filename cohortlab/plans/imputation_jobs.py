@@ -219,7 +219,7 @@ DONOR_COLUMNS = JOB_COLUMNS_CURRENT
 def donor_group_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each occupation with a missing job code: donors with a job code
     and their most frequent value of each job column."""
-    wide = wide_table(spark, base_dir, ("learn",))
+    wide = stored_once(wide_table(spark, base_dir, ("learn",)).select("Occupation_42", *DONOR_COLUMNS), "donors")
     groups = wide.filter(F.col("job_desc_current").isNull() & F.col("Occupation_42").isNotNull()).select("Occupation_42").distinct()
     donors = wide.filter(F.col("job_desc_current").isNotNull() & F.col("Occupation_42").isNotNull())
     counts = donors.groupBy("Occupation_42").agg(F.count(F.lit(1)).alias("count_with_job_desc"))

@@ -12,6 +12,7 @@ from cohortlab.plans import imputation_jobs
     "job",
     [
         imputation_jobs.bucket_rare_categories,
+        imputation_jobs.donor_group_modes,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
