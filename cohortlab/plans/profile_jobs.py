@@ -13,6 +13,7 @@ from cohortlab.operators.integrate import FULL_COLUMNS
 from cohortlab.operators.stats import exact_median
 from cohortlab.plans.common import census_tables, learn_people, wide_table
 from cohortlab.plans.integration_sql import WIDE_TABLE_SQL
+from cohortlab.sources.tables import stored_once
 
 # Seed of the horizontal jitter; the vertical one uses the next seed.
 JITTER_SEED = 42
@@ -121,7 +122,10 @@ COHORT_MEASURES = {
 def compare_cohort_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean and median of employees' earnings and retirees' pensions
     in learn and in test."""
-    wide = wide_table(spark, base_dir)
+    measures = [col for col, _ in COHORT_MEASURES.values()]
+    cohorts = F.col("activity_type").isin(*[act for _, act in COHORT_MEASURES.values()])
+    # Several figures read these rows: the wide table is built once for them.
+    wide = stored_once(wide_table(spark, base_dir).filter(cohorts).select("split", "activity_type", *measures), "cohort_measures")
     parts = [
         wide.filter(F.col("activity_type") == act).select(
             F.lit(name).alias("measure"), "split", F.col(col).alias("__v")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlab.operators.profile import distinct_counts
-from cohortlab.plans import imputation_jobs
+from cohortlab.plans import imputation_jobs, profile_jobs
 
 
 @pytest.mark.parametrize(
@@ -13,6 +13,7 @@ from cohortlab.plans import imputation_jobs
     [
         imputation_jobs.bucket_rare_categories,
         imputation_jobs.donor_group_modes,
+        profile_jobs.compare_cohort_stats,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
