@@ -296,7 +296,7 @@ WHERE activity_type = 'type1_1' AND Earnings_current > 0
 def kernel_density_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gaussian density of log10 earnings of employed people per split, on a
     grid shared by both splits and mapped back to earnings."""
-    logs = _employed_log_earnings(wide_table(spark, base_dir))
+    logs = stored_once(_employed_log_earnings(wide_table(spark, base_dir)).select("split", "log10_earnings"), "log_earnings")
     per_split = logs.groupBy("split").agg(F.min("log10_earnings").alias("lo"), F.max("log10_earnings").alias("hi"))
     # Two rows at most: the grid needs both splits' ranges.
     ranges = per_split.collect()

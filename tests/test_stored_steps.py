@@ -14,6 +14,7 @@ from cohortlab.plans import imputation_jobs, profile_jobs
         imputation_jobs.bucket_rare_categories,
         imputation_jobs.donor_group_modes,
         profile_jobs.compare_cohort_stats,
+        profile_jobs.kernel_density_log,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
