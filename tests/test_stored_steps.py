@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlab.operators.profile import distinct_counts
-from cohortlab.plans import imputation_jobs, profile_jobs
+from cohortlab.plans import feature_jobs, imputation_jobs, profile_jobs
 
 
 @pytest.mark.parametrize(
@@ -15,6 +15,7 @@ from cohortlab.plans import imputation_jobs, profile_jobs
         imputation_jobs.donor_group_modes,
         profile_jobs.compare_cohort_stats,
         profile_jobs.kernel_density_log,
+        feature_jobs.encode_one_hot,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
