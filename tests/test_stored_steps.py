@@ -16,6 +16,7 @@ from cohortlab.plans import feature_jobs, imputation_jobs, profile_jobs
         profile_jobs.compare_cohort_stats,
         profile_jobs.kernel_density_log,
         feature_jobs.encode_one_hot,
+        feature_jobs.encode_ordinal,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
