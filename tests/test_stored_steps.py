@@ -17,6 +17,7 @@ from cohortlab.plans import feature_jobs, imputation_jobs, profile_jobs
         profile_jobs.kernel_density_log,
         feature_jobs.encode_one_hot,
         feature_jobs.encode_ordinal,
+        feature_jobs.impute_mode,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
