@@ -18,6 +18,7 @@ from cohortlab.plans import feature_jobs, imputation_jobs, profile_jobs
         feature_jobs.encode_one_hot,
         feature_jobs.encode_ordinal,
         feature_jobs.impute_mode,
+        feature_jobs.impute_median,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
