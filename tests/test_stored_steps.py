@@ -11,14 +11,9 @@ from cohortlab.plans import feature_jobs, imputation_jobs, profile_jobs
 @pytest.mark.parametrize(
     "job",
     [
-        imputation_jobs.bucket_rare_categories,
-        imputation_jobs.donor_group_modes,
-        profile_jobs.compare_cohort_stats,
-        profile_jobs.kernel_density_log,
-        feature_jobs.encode_one_hot,
-        feature_jobs.encode_ordinal,
-        feature_jobs.impute_mode,
-        feature_jobs.impute_median,
+        imputation_jobs.bucket_rare_categories, imputation_jobs.donor_group_modes, profile_jobs.compare_cohort_stats,
+        profile_jobs.kernel_density_log, feature_jobs.encode_one_hot, feature_jobs.encode_ordinal, feature_jobs.impute_mode,
+        feature_jobs.impute_median, feature_jobs.filter_by_cardinality,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
