@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.operators.stats import exact_quantiles, join_null_safe
+from cohortlab.operators.stats import exact_quantiles, join_group_figures, join_null_safe
+from cohortlab.sources.tables import stored_once
 
 
 def _q(c: str) -> str:
@@ -109,7 +110,8 @@ def _clean(df: DataFrame, c: str):
 def summary_by_group(df: DataFrame, value_col: str, group_col: str, all_label: str = "ALL") -> DataFrame:
     """Count, mean, exact median, minimum and maximum of a value per group
     (NULL its own group), plus one row over all rows labelled ``all_label``."""
-    base = df.select(F.col(group_col).cast("string").alias(group_col), F.col(value_col).alias("__v"))
+    # Several figures read these two columns: what leads to them runs once.
+    base = stored_once(df.select(F.col(group_col).cast("string").alias(group_col), F.col(value_col).alias("__v")), "values")
     everything = base.select(F.lit(all_label).alias(group_col), "__v")
     stacked = base.unionByName(everything)
     aggs = stacked.groupBy(group_col).agg(
@@ -186,19 +188,21 @@ def equal_width_histogram(df: DataFrame, value_col: str, bins: int = 50) -> Data
 def box_figures(df: DataFrame, value_col: str, group_col: str) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the furthest values within
     1.5 IQR of the box, and the number of values beyond them, per group."""
-    base = df.select(F.col(group_col), F.col(value_col).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    base = stored_once(
+        df.select(F.col(group_col), F.col(value_col).cast("double").alias("__v")).filter(F.col("__v").isNotNull()), "values"
+    )
     q = exact_quantiles(base, "__v", [0.25, 0.5, 0.75], [group_col]).select(
         group_col, F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3")
     )
     q = q.withColumn("__lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "__hi_fence", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    joined = join_null_safe(base, q, [group_col])
+    joined = join_group_figures(base, q, [group_col])
     whiskers = joined.groupBy(group_col).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo_fence"), F.col("__v"))).alias("whisker_low"),
         F.max(F.when(F.col("__v") <= F.col("__hi_fence"), F.col("__v"))).alias("whisker_high"),
     )
-    beyond = join_null_safe(joined, whiskers, [group_col]).groupBy(group_col).agg(
+    beyond = join_group_figures(joined, whiskers, [group_col]).groupBy(group_col).agg(
         F.count_if((F.col("__v") < F.col("whisker_low")) | (F.col("__v") > F.col("whisker_high"))).alias("n_beyond")
     )
     out = join_null_safe(join_null_safe(q, whiskers, [group_col]), beyond, [group_col])

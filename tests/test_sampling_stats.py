@@ -135,3 +135,16 @@ def test_ordered_prefix_takes_rows_in_hash_order(spark):
     small = {r.v for r in ordered_prefix(df, 0.1).collect()}
     large = {r.v for r in ordered_prefix(df, 0.55).collect()}
     assert len(small) == 10 and len(large) == 55 and small <= large
+
+
+def test_rows_of_a_group_do_not_meet_in_one_task(spark, capsys):
+    """Figures of groups are sent to the rows, even where Spark would not broadcast by itself."""
+    df = spark.createDataFrame([("a", float(i)) for i in range(50)] + [(None, 1.0)], "g string, v double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quantiles = exact_quantiles(df, "v", [0.5], ["g"])
+        quantiles.explain()
+        assert {r.g: r.q_0 for r in quantiles.collect()} == {"a": 24.5, None: 1.0}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
