@@ -7,7 +7,17 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import _hot_keys, hot_key_count, join_coalesce, join_lookup, join_satellite, left_join_by_key
+from cohortlab.operators import joins
+from cohortlab.operators.joins import (
+    _hot_keys,
+    distinct_by_key,
+    hot_key_count,
+    join_coalesce,
+    join_lookup,
+    join_parts,
+    join_satellite,
+    left_join_by_key,
+)
 
 
 def _people(spark):
@@ -74,3 +84,14 @@ def test_satellites_and_large_lookups_are_not_broadcast(spark, capsys):
     join_lookup(left, right, "name", "job", columns=["pay"], max_broadcast_rows=5).explain()
     plans = capsys.readouterr().out
     assert plans.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plans
+
+
+def test_all_tables_of_a_join_chain_get_the_parts_of_the_largest(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PART_ROWS", 10)
+    people = spark.range(200).select(F.col("id").alias("primary_key"), F.lit("p").alias("name"))
+    jobs = spark.range(0, 200, 4).select(F.col("id").alias("primary_key"), F.lit("j").alias("job"))
+    parts = join_parts([jobs, people])
+    assert parts == 20 and join_parts([jobs]) is None
+    joined = join_satellite(distinct_by_key(people, parts=parts), jobs, parts=parts)
+    assert joined.rdd.getNumPartitions() == 20
+    assert joined.count() == 200 and joined.filter("job = 'j'").count() == 50
