@@ -35,6 +35,17 @@ from cohortlab.functions.codes import department_code
 
 # Rows per partition of a fit; the models of all targets are fitted side by side.
 PARTITION_ROWS = 5_000
+LARGE_PARTITION_ROWS = 100_000
+# Above this many partitions a fit gets larger ones instead of more.
+FEW_PARTITIONS = 32
+
+
+def fit_partitions(rows: int, small: int = PARTITION_ROWS, large: int = LARGE_PARTITION_ROWS) -> int:
+    """Partitions for a fit: of ``small`` rows while they are few, of up to
+    ``large`` rows beyond. Trees are fitted in many short stages, and the driver
+    schedules each of their tasks and keeps a record of it."""
+    return max(1, min(-(-rows // small), max(FEW_PARTITIONS, -(-rows // large))))
+
 
 REGRESSION = "regression"
 CLASSIFICATION = "classification"
@@ -162,7 +173,7 @@ class ModelImputer(Estimator, _ModelImputerParams, MLReadable, MLWritable):
         # Only predictors, targets and the donor flag are kept for the fit;
         # the narrow frame is reused by every model of this stage.
         # Spread over the cluster by rows: forests make many passes over the donors.
-        parts = max(1, -(-df.count() // PARTITION_ROWS))
+        parts = fit_partitions(df.count())
         narrow = (
             prepared.select(*cats, *nums, *targets, F.coalesce(donor, F.lit(False)).alias("__donor"))
             .repartition(parts)

@@ -24,6 +24,7 @@ from pyspark.storagelevel import StorageLevel
 from cohortlab.functions.hashing import seeded_uniform
 from cohortlab.operators import features as ft
 from cohortlab.operators import presets
+from cohortlab.operators.model_impute import fit_partitions
 from cohortlab.operators.rules import AbsentMembershipImputer, NotApplicableImputer, RareCategoryBucketer
 from cohortlab.sources.tables import job_dir, stored_once
 
@@ -287,8 +288,10 @@ def compact_ordinal_recipe(settings) -> Recipe:
     return tabular_recipe(COMPACT_NUMERIC, COMPACT_CATEGORICAL, settings, False, _compact_fills())
 
 
-# Rows per partition of tree training on inputs that keep all cores busy.
+# Rows per partition of tree training on inputs that keep all cores busy, and on
+# large ones.
 FIT_PARTITION_ROWS = 10_000
+LARGE_FIT_PARTITION_ROWS = 50_000
 
 
 def spread(df: DataFrame, share: int = 1) -> DataFrame:
@@ -296,7 +299,7 @@ def spread(df: DataFrame, share: int = 1) -> DataFrame:
     tree training makes many passes over its input, each with one task per
     partition. ``share``: the number of fits that run side by side."""
     cores = -(-df.sparkSession.sparkContext.defaultParallelism // share)
-    return df.repartition(max(cores, -(-df.count() // FIT_PARTITION_ROWS)))
+    return df.repartition(max(cores, fit_partitions(df.count(), FIT_PARTITION_ROWS, LARGE_FIT_PARTITION_ROWS)))
 
 
 def feature_stages(recipe: Recipe) -> Pipeline:

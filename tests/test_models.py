@@ -8,7 +8,7 @@ import random
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from cohortlab.operators.model_impute import ModelImputer, ModelImputerModel
+from cohortlab.operators.model_impute import ModelImputer, ModelImputerModel, fit_partitions
 from cohortlab.plans import recipes as rc
 from cohortlab.plans.tuning import r2_of
 
@@ -87,3 +87,9 @@ def test_boosted_recipe_learns_signal_and_reloads(spark, tmp_path):
     a = rc.predict(model, test).orderBy("primary_key").collect()
     b = rc.predict(again, test).orderBy("primary_key").collect()
     assert all(abs(x.prediction - y.prediction) <= 1e-12 * max(1.0, abs(x.prediction)) for x, y in zip(a, b))
+
+
+def test_large_fits_get_larger_partitions_before_more_of_them(spark):
+    assert [fit_partitions(rows) for rows in (0, 25_000, 2_500_000, 10_000_000)] == [1, 5, 32, 100]
+    rows = spark.range(1_000_000)
+    assert rc.spread(rows).rdd.getNumPartitions() == 32
