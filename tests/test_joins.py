@@ -18,6 +18,7 @@ from cohortlab.operators.joins import (
     join_satellite,
     left_join_by_key,
 )
+from cohortlab.plans.common import wide_table
 
 
 def _people(spark):
@@ -95,3 +96,13 @@ def test_all_tables_of_a_join_chain_get_the_parts_of_the_largest(spark, monkeypa
     joined = join_satellite(distinct_by_key(people, parts=parts), jobs, parts=parts)
     assert joined.rdd.getNumPartitions() == 20
     assert joined.count() == 200 and joined.filter("job = 'j'").count() == 50
+
+
+def test_job_columns_pass_the_joins_of_the_wide_table_as_one(spark, small_dir):
+    def join_widths(plan):
+        children = [plan.children().apply(i) for i in range(plan.children().size())]
+        own = [plan.output().size()] if plan.nodeName() == "Join" else []
+        return own + [width for child in children for width in join_widths(child)]
+
+    wide = wide_table(spark, small_dir)
+    assert len(wide.columns) > 45 and max(join_widths(wide._jdf.queryExecution().optimizedPlan())) < 35
