@@ -16,6 +16,7 @@ from cohortlab.operators.sampling import fold_ids, split_roles
 from cohortlab.operators.stats import join_null_safe
 from cohortlab.plans.common import learn_people
 from cohortlab.plans.sampling_jobs import FOLD_SEED, ROLES_SQL, VALIDATION_SEED, hash_sql
+from cohortlab.sources.tables import stored_once
 
 FEATURES = ["HIGHEST_DIPLOMA", "activity_type", "Occupation_42", "sex", "Household", "AGE_2018"]
 RESIDUAL_COLUMNS = ["primary_key", "actual", "predicted", "residual", "abs_error", "pct_error", *FEATURES, "outlier_category"]
@@ -23,10 +24,11 @@ NUMERIC_CONTRAST = ["actual", "predicted", "residual", "abs_error", "pct_error",
 
 
 def labelled_with_roles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct labelled rows with their train/validation role."""
+    """Distinct labelled rows with their train/validation role, built and
+    stored once: predictors, thresholds and reports each read them again."""
     people = learn_people(spark, base_dir)
     roles = split_roles(people, seed=VALIDATION_SEED)
-    return people.join(roles, on="primary_key")
+    return stored_once(people.join(roles, on="primary_key"), "roles")
 
 
 def baseline_predictions(rows: DataFrame, group_col: str = "HIGHEST_DIPLOMA") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlab.operators.profile import distinct_counts
-from cohortlab.plans import feature_jobs, imputation_jobs, profile_jobs
+from cohortlab.plans import diagnostic_jobs, feature_jobs, imputation_jobs, profile_jobs
 
 
 @pytest.mark.parametrize(
@@ -14,6 +14,7 @@ from cohortlab.plans import feature_jobs, imputation_jobs, profile_jobs
         imputation_jobs.bucket_rare_categories, imputation_jobs.donor_group_modes, profile_jobs.compare_cohort_stats,
         profile_jobs.kernel_density_log, feature_jobs.encode_one_hot, feature_jobs.encode_ordinal, feature_jobs.impute_mode,
         feature_jobs.impute_median, feature_jobs.filter_by_cardinality,
+        diagnostic_jobs.compare_models,
     ],
 )
 def test_result_reads_the_stored_table_only(spark, small_dir, job):
