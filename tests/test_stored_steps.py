@@ -13,7 +13,7 @@ from cohortlab.plans import diagnostic_jobs, feature_jobs, imputation_jobs, prof
     [
         imputation_jobs.bucket_rare_categories, imputation_jobs.donor_group_modes, profile_jobs.compare_cohort_stats,
         profile_jobs.kernel_density_log, feature_jobs.encode_one_hot, feature_jobs.encode_ordinal, feature_jobs.impute_mode,
-        feature_jobs.impute_median, feature_jobs.filter_by_cardinality,
+        feature_jobs.impute_median, feature_jobs.filter_by_cardinality, diagnostic_jobs.share_top_categories,
         diagnostic_jobs.compare_models,
     ],
 )
