@@ -92,12 +92,22 @@ def test_all_tables_of_a_join_chain_get_the_parts_of_the_largest(spark, monkeypa
     people = spark.range(200).select(F.col("id").alias("primary_key"), F.lit("p").alias("name"))
     jobs = spark.range(0, 200, 4).select(F.col("id").alias("primary_key"), F.lit("j").alias("job"))
     parts = join_parts([jobs, people])
-    assert parts == 20 and join_parts([jobs]) is None
+    assert parts == 20 and join_parts([jobs]) == 5
     joined = join_satellite(distinct_by_key(people, parts=parts), jobs, parts=parts)
     assert joined.rdd.getNumPartitions() == 20
     assert joined.count() == 200 and joined.filter("job = 'j'").count() == 50
 
 
+def test_parts_of_a_join_chain_are_not_merged(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PART_ROWS", 10)
+    people = spark.range(60).select(F.col("id").alias("primary_key"), F.lit("p").alias("name"))
+    jobs = spark.range(0, 60, 4).select(F.col("id").alias("primary_key"), F.lit("j").alias("job"))
+    parts = join_parts([people, jobs])
+    joined = join_satellite(distinct_by_key(people, parts=parts), jobs, parts=parts)
+    assert joined.rdd.getNumPartitions() == 6 < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert join_parts([people.limit(40)]) is None
+
+
 def test_job_columns_pass_the_joins_of_the_wide_table_as_one(spark, small_dir):
     def join_widths(plan):
         children = [plan.children().apply(i) for i in range(plan.children().size())]
