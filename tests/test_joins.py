@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from cohortlab.operators import joins
+from cohortlab.operators.integrate import commune_table
 from cohortlab.operators.joins import (
     _hot_keys,
     distinct_by_key,
@@ -108,6 +109,23 @@ def test_parts_of_a_join_chain_are_not_merged(spark, monkeypatch):
     assert join_parts([people.limit(40)]) is None
 
 
+def test_commune_lookups_are_shuffled_once(spark, capsys):
+    communes = commune_table({
+        "commune_locations": spark.createDataFrame([("a", 1.0, None), (None, 5.0, 5.0)], "Insee_code string, X double, Y double"),
+        "commune_profiles": spark.createDataFrame(
+            [("a", 10, "t", 1), ("b", 20, None, 2)], "Insee_code string, POPULATION long, ADM_TYPE string, DENSITY_CLASS long"
+        ),
+        "urban_areas": spark.createDataFrame([("c", "001", 3)], "CODGEO string, AAV2020 string, CATEAAV2020 long"),
+    })
+    communes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert _bag(communes) == Counter([
+        ("a", 1.0, None, 10, "t", 1, None, None, None),
+        ("b", None, None, 20, None, 2, None, None, None),
+        ("c", None, None, None, None, None, "c", "001", 3),
+    ])
+
+
 def test_job_columns_pass_the_joins_of_the_wide_table_as_one(spark, small_dir):
     def join_widths(plan):
         children = [plan.children().apply(i) for i in range(plan.children().size())]
