@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators import diagnostics as dg
+from cohortlab.operators.joins import distinct_by_key, join_parts
 from cohortlab.operators.sampling import fold_ids, split_roles
 from cohortlab.operators.stats import join_null_safe
-from cohortlab.plans.common import learn_people
+from cohortlab.plans.common import census_tables, learn_people
 from cohortlab.plans.sampling_jobs import FOLD_SEED, ROLES_SQL, VALIDATION_SEED, hash_sql
 from cohortlab.sources.tables import stored_once
 
@@ -25,8 +26,10 @@ NUMERIC_CONTRAST = ["actual", "predicted", "residual", "abs_error", "pct_error",
 
 def labelled_with_roles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct labelled rows with their train/validation role, built and
-    stored once: predictors, thresholds and reports each read them again."""
-    people = learn_people(spark, base_dir)
+    stored once: predictors, thresholds and reports each read them again. Rows
+    are compared where their key is joined, so that they move once."""
+    delivered = census_tables(spark, base_dir)["learn_people"]
+    people = distinct_by_key(delivered, parts=join_parts([delivered]))
     roles = split_roles(people, seed=VALIDATION_SEED)
     return stored_once(people.join(roles, on="primary_key"), "roles")
 

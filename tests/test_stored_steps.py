@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cohortlab.operators.profile import distinct_counts
@@ -27,3 +29,10 @@ def test_distinct_counts_read_the_table_once(spark, capsys):
     assert {tuple(r) for r in counts.collect()} == {("a", "n", 1), ("a", "empty", 0), (None, "n", 1), (None, "empty", 0)}
     counts.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_labelled_rows_are_shuffled_by_their_key_only(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(diagnostic_jobs, "stored_once", lambda rows, name: rows)
+    diagnostic_jobs.labelled_with_roles(spark, small_dir).explain()
+    shuffled_by = re.findall(r"hashpartitioning\(([^)]*)\)", capsys.readouterr().out)
+    assert shuffled_by and not [columns for columns in shuffled_by if "activity_type" in columns]
